@@ -8,6 +8,8 @@ into a partial ``WindowGroupLimit`` before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def sample_by_cluster(population: DataFrame, n: int, seed: int, strict: bool = F
 
 
 def train_test_split(rows: DataFrame, tags: list[str], seed: int, attempts: int = 50,
-                     test_share: float = 0.1) -> tuple[DataFrame, DataFrame]:
+                     test_share: float = 0.1, batches: tuple[int, ...] = (1, 10)) -> tuple[DataFrame, DataFrame]:
     """Per tag, a hash split into about ``test_share`` test rows, retried until both sides hold both classes.
 
     ``rows``: one row per uid with its ``tags`` string. For attempt a the test side is the t keys
@@ -104,29 +106,46 @@ def train_test_split(rows: DataFrame, tags: list[str], seed: int, attempts: int
     accepted attempt wins. Returns (split rows ``tag, uid, attempt, split``, per-tag outcome
     ``tag, attempt, n, n_pos``) with attempt null for a skipped tag.
 
+    Attempts are tried in growing batches (attempt 0, then up to ``batches[1]``, then the rest),
+    only for tags still without an accepted split, so the usual case expands the rows once.
     Positions inside each (tag, attempt) come from the distributed ordinal, so no task sorts a
     whole group.
     """
+    spark = rows.sparkSession
     n_rows = rows.count()
     t = int(round(test_share * n_rows))
     tag_arr = F.array(*[F.lit(x) for x in tags])
-    tried = (rows.select("uid", parse_tags("tags").alias("_p"))
-             .select("uid", F.explode(tag_arr).alias("tag"), "_p")
-             .select("tag", "uid", F.array_contains("_p", F.col("tag")).cast("int").alias("y"))
-             .select("*", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt")))
-    tried = tried.withColumn("h", seeded_hash(seed, F.col("tag"), F.col("attempt"), F.col("uid")))
-    numbered = position_within(tried, ["tag", "attempt"], ["h", "uid"], out="_pos")
-    numbered = numbered.withColumn("split", F.when(F.col("_pos") < F.lit(t), F.lit("test")).otherwise(F.lit("train")))
-    counts = numbered.groupBy("tag", "attempt").agg(
-        *[F.sum(((F.col("split") == s) & (F.col("y") == c)).cast("int")).alias(f"{s}{c}")
-          for s in ("test", "train") for c in (0, 1)])
-    ok = (F.col("test0") > 0) & (F.col("test1") > 0) & (F.col("train0") > 0) & (F.col("train1") > 0)
-    accepted = counts.filter(ok).groupBy("tag").agg(F.min("attempt").alias("attempt"))
-    split = (numbered.join(accepted, ["tag", "attempt"], "left_semi")
-             .select("tag", "uid", F.col("attempt").cast("int"), "split"))
-    per_tag = (numbered.filter(F.col("attempt") == 0).groupBy("tag")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n_pos"))
-               .join(accepted, "tag", "left"))
+    base = (rows.select("uid", parse_tags("tags").alias("_p"))
+            .select("uid", F.explode(tag_arr).alias("tag"), "_p")
+            .select("tag", "uid", F.array_contains("_p", F.col("tag")).cast("int").alias("y")))
+    bounds = sorted({b for b in batches if 0 < b < attempts} | {attempts})
+    accepted: dict[str, int] = {}
+    parts = []
+    lo = 0
+    for hi in bounds:
+        remaining = [x for x in tags if x not in accepted]
+        if not remaining:
+            break
+        tried = (base.filter(F.col("tag").isin(remaining))
+                 .select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi - 1))).alias("attempt"))
+                 .withColumn("h", seeded_hash(seed, F.col("tag"), F.col("attempt"), F.col("uid"))))
+        numbered = position_within(tried, ["tag", "attempt"], ["h", "uid"], out="_pos")
+        numbered = numbered.withColumn("split", F.when(F.col("_pos") < F.lit(t), F.lit("test")).otherwise(F.lit("train")))
+        counts = numbered.groupBy("tag", "attempt").agg(
+            *[F.sum(((F.col("split") == s) & (F.col("y") == c)).cast("int")).alias(f"{s}{c}")
+              for s in ("test", "train") for c in (0, 1)])
+        ok = (F.col("test0") > 0) & (F.col("test1") > 0) & (F.col("train0") > 0) & (F.col("train1") > 0)
+        found = counts.filter(ok).groupBy("tag").agg(F.min("attempt").alias("attempt")).collect()
+        for r in found:
+            accepted[r["tag"]] = r["attempt"]
+            parts.append(numbered.filter((F.col("tag") == r["tag"]) & (F.col("attempt") == r["attempt"])))
+        lo = hi
+    empty = spark.createDataFrame([], "tag string, uid bigint, attempt int, split string")
+    split = reduce(lambda a, b: a.unionByName(b),
+                   [p.select("tag", "uid", F.col("attempt").cast("int"), "split") for p in parts], empty)
+    outcome = spark.createDataFrame([(x, accepted.get(x)) for x in tags], "tag string, attempt int")
+    per_tag = (base.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n_pos"))
+               .join(outcome, "tag", "right"))
     return split, per_tag
 
 
