@@ -43,12 +43,16 @@ def canonical_form(df: DataFrame, uid: str = "uid", text: str = "text", tags: st
 
 
 def write_exchange(df: DataFrame, path: str, fmt: str = "json") -> None:
-    """Write records in exchange form as JSON Lines (null fields kept) or CSV with a header."""
+    """Write records in exchange form as JSON Lines (null fields kept) or CSV with a header.
+
+    CSV keeps leading and trailing blanks of every field (Spark's writer trims them by default).
+    """
     writer = df.write.mode("errorifexists")
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "parquet":
         writer.parquet(path)
     else:

@@ -35,11 +35,11 @@ def test_comment_stream_equals_batch_rule_after_restarts(spark, odd):
     # first file only, then the rest after a restart from the checkpoint, then a restart with nothing new
     first = spark.read.parquet(f"{src}/in/part0")
     first.write.parquet(f"{src}/stream/a")
-    sj.comments_ingest(spark, f"{src}/stream", table, ckpt)
+    sj.comments_ingest(spark, f"{src}/stream/*", table, ckpt)
     for b in (1, 2):
         spark.read.parquet(f"{src}/in/part{b}").write.parquet(f"{src}/stream/b{b}")
-    sj.comments_ingest(spark, f"{src}/stream", table, ckpt)
-    sj.comments_ingest(spark, f"{src}/stream", table, ckpt)
+    sj.comments_ingest(spark, f"{src}/stream/*", table, ckpt)
+    sj.comments_ingest(spark, f"{src}/stream/*", table, ckpt)
     got = upsert.current(spark, table, ["uid"]).select("uid", "text", "tags", "survey_id", "received_at", "n_rows")
     want = latest_comments(comments, count_as="n_rows")
     assert _rows(got) == _rows(want.select(got.columns))
@@ -50,9 +50,9 @@ def test_tag_count_stream_has_no_double_counting(spark, odd):
     src, base = _scratch(), _scratch()
     comments.write.parquet(f"{src}/a")
     table, ckpt = f"{base}/table", f"{base}/ckpt"
-    sj.tag_counts(spark, src, table, ckpt)
+    sj.tag_counts(spark, f"{src}/*", table, ckpt)
     comments.limit(200).write.parquet(f"{src}/b")  # repeats of rows already seen
-    sj.tag_counts(spark, src, table, ckpt)
+    sj.tag_counts(spark, f"{src}/*", table, ckpt)
     got = {r["Tag_Name"]: (r["Pos_Count"], round(r["Pos_Rate"], 12)) for r in sj.tag_summary_view(spark, table).collect()}
     want = {r["Tag_Name"]: (r["Pos_Count"], round(r["Pos_Rate"], 12)) for r in tags.tag_summary(comments).collect()}
     assert got == want
@@ -63,7 +63,7 @@ def test_answer_stream_any_arrival_order(spark, odd):
     src, base = _scratch(), _scratch()
     coded.orderBy(F.desc("coded_at")).coalesce(1).write.parquet(f"{src}/a")
     table, ckpt = f"{base}/table", f"{base}/ckpt"
-    sj.latest_answers(spark, src, table, ckpt)
+    sj.latest_answers(spark, f"{src}/*", table, ckpt)
     got = upsert.current(spark, table, ["uid"]).select("uid", "coder_id", "coded_at", "n_answers")
     want = latest_answers(coded, count_as="n_answers").select("uid", "coder_id", "coded_at", "n_answers")
     assert _rows(got) == _rows(want)
