@@ -145,6 +145,11 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
     if not tags:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
+    snapshot_path = store.path_for(run_id, round_id, "training_snapshot")
+    snapshot = rows.select("uid", "tags", *[has_tag(F.col("tags"), F.lit(t)).alias(f"Tag_{t}") for t in tags])
+    snapshot.write.mode("overwrite").parquet(snapshot_path)
+    store.register([{"run_id": run_id, "round_id": round_id, "kind": "training_snapshot", "path": snapshot_path,
+                     "status": "saved"}])
     split, per_tag = train_test_split(rows.select("uid", "tags"), tags, params.seed, params.attempts, params.test_share)
     split = materialize(split)
     accepted = {r["tag"]: r["attempt"] for r in per_tag.collect()}

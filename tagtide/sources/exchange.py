@@ -101,3 +101,11 @@ def text_lines_to_records(spark: SparkSession, path: str) -> DataFrame:
     lines = read_text_lines(spark, path)
     numbered = position_within(lines, [], ["_file", "_block", "_mid"], out="UID")
     return numbered.select(F.col("UID"), strip_ws(F.col("value")).alias("Text"), F.lit("").alias("Tags"))
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Run log files -> ``file, line_no, line`` (line numbers from 1 within each file, in file order)."""
+    lines = read_text_lines(spark, path)
+    numbered = position_within(lines, ["_file"], ["_block", "_mid"], out="_pos")
+    return numbered.select(F.col("_file").alias("file"), (F.col("_pos") + 1).cast("int").alias("line_no"),
+                           F.col("value").alias("line"))

@@ -229,3 +229,27 @@ def test_scan_prunes_columns(spark, sf001):
     p = jobs.scored_positives(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<run_id:bigint,round_id:int,tag:string,proba:double>" in p
     assert os.path.isdir(sf001)
+
+
+def test_read_log_files_numbers_lines_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up log lines for the test.
+    files = {"a.log": ["2026-01-01 00:00:00,000: INFO:: start", "", "2026-01-01 00:00:05,000: ERROR:: boom"],
+             "b.log": ["2026-01-02 00:00:00,000: DEBUG:: x"]}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    from tagtide.sources.exchange import read_log_files
+    got = sorted((os.path.basename(r["file"]), r["line_no"], r["line"]) for r in read_log_files(spark, folder).collect())
+    want = sorted((n, i + 1, line) for n, lines in files.items() for i, line in enumerate(lines))
+    assert got == want
+
+
+def test_validate_records(spark):
+    from tagtide.operators.records import RecordKeyError, validate_records
+    ok = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "uid long, text string")
+    validate_records(ok)
+    with pytest.raises(RecordKeyError):
+        validate_records(spark.createDataFrame([(1, "a"), (1, "b")], "uid long, text string"))
+    with pytest.raises(RecordKeyError):
+        validate_records(spark.createDataFrame([(None, "a")], "uid long, text string"))
