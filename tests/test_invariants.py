@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import parse_tags
 from tagtide.functions.text import FILTER_CHARS, tokenize
+from tagtide.operators import embeddings as emb
 from tagtide.operators import joins, metrics, sampling, scores
 from tagtide.operators.models import ModelStore, TrainParams, score_records, train_tag_models
 from tagtide.plans import jobs
@@ -210,6 +211,34 @@ def test_train_word_vectors_deterministic(spark, sf001):
     assert all(len(v) == 300 and all(math.isfinite(x) for x in v) for v in a.values())
 
 
+def test_word_vectors_follow_shared_contexts_and_ignore_partitioning(spark):
+    rng = random.Random(3)
+    docs = []
+    for i in range(400):
+        pet = rng.choice(["cat", "dog"])
+        docs.append((i, ["my", pet, "likes", "warm", "milk", "and", "soft", "beds"]))
+        docs.append((1000 + i, ["the", "car", "needs", "new", "tyres", "and", "fuel", "today"]))
+    docs.append((5000, ["rare"]))
+    docs.append((5001, []))
+    base = spark.createDataFrame(docs, "uid bigint, tokens array<string>")
+
+    def vectors(df):
+        rows = emb.train_word_vectors(df, min_count=5, dimension=64, seed=11).collect()
+        return {r["word"]: list(r["vector"]) for r in rows}
+
+    one = vectors(base.coalesce(1))
+    many = vectors(base.repartition(7, "uid"))
+    assert one == many
+    assert "rare" not in one and len(one["cat"]) == 64
+
+    def cos(x, y):
+        return sum(p * q for p, q in zip(one[x], one[y]))
+
+    assert abs(cos("cat", "cat") - 1.0) < 1e-5
+    assert cos("cat", "dog") > 0.9
+    assert cos("cat", "dog") > cos("cat", "car") + 0.5
+
+
 def test_plans_use_the_intended_operators(spark, sf001):
     def plan(df):
         return df._jdf.queryExecution().executedPlan().toString()
