@@ -5,7 +5,7 @@ Log lines look like ``2026-03-04 10:15:02,123: INFO:: Round 2: scoring 41 record
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
@@ -58,3 +58,53 @@ def project_summary(labels: DataFrame, scores: DataFrame, log: DataFrame, cutoff
         F.lit(float(cutoff)).alias("cutoff"),
         F.coalesce(F.col("seconds"), F.lit(-1)).cast("bigint").alias("seconds"),
     )
+
+
+ROUND_EVENT = "^.{23}: [A-Za-z]+:: Round (\\d+): (.*)$"
+SKIPPED = "^tag (.+) skipped, (.+)$"
+
+
+def round_events(log: DataFrame) -> DataFrame:
+    """``run_id, line_no, round_id, message`` of parsed lines of the form ``<time>: <LEVEL>:: Round <n>: <message>``."""
+    ok = F.col("line").rlike(LINE_PATTERN) & line_time().isNotNull() & F.col("line").rlike(ROUND_EVENT)
+    return log.filter(ok).select(
+        "run_id", "line_no",
+        F.regexp_extract("line", ROUND_EVENT, 1).cast("int").alias("round_id"),
+        F.regexp_extract("line", ROUND_EVENT, 2).alias("message"))
+
+
+def skipped_tags(log: DataFrame) -> DataFrame:
+    """Tags the training step skipped, one row per (run, round, tag, reason) with how often it was logged."""
+    events = round_events(log).filter(F.col("message").rlike(SKIPPED))
+    return (events.select("run_id", "round_id",
+                          F.regexp_extract("message", SKIPPED, 1).alias("tag"),
+                          F.regexp_extract("message", SKIPPED, 2).alias("reason"), "line_no")
+            .groupBy("run_id", "round_id", "tag", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"), F.min("line_no").alias("first_line")))
+
+
+def _last_number(pattern: str) -> Column:
+    """The number captured by ``pattern`` on the round's last line (by line number) that matches it."""
+    hit = F.col("message").rlike(pattern)
+    value = F.regexp_extract("message", pattern, 1).cast("bigint")
+    return F.max(F.when(hit, F.struct(F.col("line_no"), value.alias("v"))))["v"]
+
+
+def round_costs(log: DataFrame) -> DataFrame:
+    """Per run and round, the work and time its log reports.
+
+    labels_received, sampled and scored are the counts of the round's last line of each kind,
+    seconds the last 'finished in' time; tags_trained and tags_skipped count distinct tags; null
+    where the round logged no such line.
+    """
+    events = round_events(log)
+    trained = F.regexp_extract("message", "^training tag (.+)$", 1)
+    skipped = F.regexp_extract("message", SKIPPED, 1)
+    return events.groupBy("run_id", "round_id").agg(
+        _last_number("^labels received, (\\d+) rows$").alias("labels_received"),
+        _last_number("^sampling finished, (\\d+) records$").alias("sampled"),
+        _last_number("^scoring (\\d+) records$").alias("scored"),
+        F.count_distinct(F.when(trained != "", trained)).cast("bigint").alias("tags_trained"),
+        F.count_distinct(F.when(skipped != "", skipped)).cast("bigint").alias("tags_skipped"),
+        _last_number("^finished in (\\d+) seconds$").alias("seconds"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"))

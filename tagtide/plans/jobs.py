@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.latest import latest_comments
 from tagtide.operators import embeddings as emb
-from tagtide.operators import joins, logs, metrics, records, sampling, scores, tags, text
+from tagtide.operators import agreement, joins, logs, metrics, records, sampling, scores, tags, text
 from tagtide.operators.models import ModelStore, TrainParams, score_records as score_with_models
 from tagtide.operators.models import train_tag_models as fit_tag_models
 from tagtide.session import fresh_path
@@ -432,6 +432,26 @@ def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.project_summary(t.round_labels, t.round_scores, t.run_log, CUTOFF)
 
 
+def skipped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags the training step skipped per run and round, with the logged reason."""
+    return logs.skipped_tags(Tables(spark, data_dir).run_log)
+
+
+def round_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and round: labels received, records sampled and scored, tags trained and skipped, seconds."""
+    return logs.round_costs(Tables(spark, data_dir).run_log)
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record coded by two or more coders: how far their tag sets agree."""
+    return agreement.label_agreement(Tables(spark, data_dir).coded_answers)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, round and tag: score distribution and its change since the previous round."""
+    return scores.score_drift(Tables(spark, data_dir).round_scores, CUTOFF)
+
+
 # ---------------------------------------------------------------- models
 
 
