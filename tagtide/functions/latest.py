@@ -34,3 +34,12 @@ def latest_comments(comments: DataFrame, count_as: str | None = None) -> DataFra
 def latest_answers(coded: DataFrame, count_as: str | None = None) -> DataFrame:
     """One row per uid of the coders' answers: latest coded_at, ties by greatest tags, then coder (null lowest)."""
     return latest_by_key(coded, "uid", ["coded_at", "tags", "coder_id"], count_as=count_as)
+
+
+def current_texts_of(comments: DataFrame, keys: DataFrame) -> DataFrame:
+    """``uid, text`` of the current comment row of each uid in ``keys``.
+
+    The comments are cut to those uids with a semi join first, so when ``keys`` is a sample or a
+    labelled set, only its rows are shuffled for the latest-row aggregate, not the population.
+    """
+    return latest_comments(comments.join(keys.select("uid"), "uid", "left_semi")).select("uid", "text")

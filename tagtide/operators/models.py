@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.functions.latest import latest_comments
+from tagtide.functions.latest import current_texts_of
 from tagtide.functions.tags import has_tag
 from tagtide.functions.text import tokenize
 from tagtide.operators.metrics import roc_auc
@@ -106,9 +106,13 @@ class ModelStore:
 
 
 def labelled_texts(labels: DataFrame, comments: DataFrame) -> DataFrame:
-    """One row per labelled uid: ``uid, tags, tokens`` (text from the uid's current comment row)."""
-    texts = latest_comments(comments).select("uid", "text")
+    """One row per labelled uid: ``uid, tags, tokens`` (text from the uid's current comment row).
+
+    Comments are cut to the labelled uids (a semi join) before the latest row per uid is chosen,
+    so the per-uid aggregate shuffles the labelled records' rows only, not the whole population.
+    """
     rows = labels.select("uid", "tags").dropDuplicates(["uid"])
+    texts = current_texts_of(comments, rows)
     return rows.join(texts, "uid", "left").select("uid", "tags", tokenize("text").alias("tokens"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.hashing import hex_int, seeded_hash
-from tagtide.functions.latest import latest_comments
+from tagtide.functions.latest import current_texts_of
 from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import parse_tags
 from tagtide.session import materialize
@@ -57,7 +57,7 @@ def untagged_candidates(comments: DataFrame) -> DataFrame:
 def export_sample(comments: DataFrame, n: int = 100, seed: int = 7) -> DataFrame:
     """n untagged records in exchange form (``Text, UID, Tags=''``) for human coders."""
     picked = sample_random(untagged_candidates(comments), n, seed)
-    texts = latest_comments(comments).select("uid", "text")
+    texts = current_texts_of(comments, picked)
     return (texts.join(picked.select("uid"), "uid", "inner")
             .select(F.col("text").alias("Text"), F.col("uid").alias("UID"), F.lit("").alias("Tags")))
 
