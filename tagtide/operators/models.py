@@ -95,11 +95,12 @@ class ModelStore:
         return latest.select("kind", "tag", "_e.path", "_e.status").collect()
 
     def load_round(self, run_id: int, round_id: int) -> tuple[CountVectorizerModel, dict[str, LogisticRegressionModel]]:
+        """The round's word-count vectorizer (rebuilt from its saved vocabulary) and trained tag models."""
         entries = self.entries(run_id, round_id)
-        vec_paths = [e["path"] for e in entries if e["kind"] == "vectorizer"]
-        if not vec_paths:
+        vocab_paths = [e["path"] for e in entries if e["kind"] == "vocabulary"]
+        if not vocab_paths:
             raise FileNotFoundError(f"no models registered for run {run_id}, round {round_id}")
-        vectorizer = CountVectorizerModel.load(vec_paths[0])
+        vectorizer = vectorizer_from(self.spark.read.parquet(vocab_paths[0]))
         models = {e["tag"]: LogisticRegressionModel.load(e["path"])
                   for e in entries if e["kind"] == "tag_model" and e["status"] == "trained"}
         return vectorizer, models
@@ -116,14 +117,14 @@ def labelled_texts(labels: DataFrame, comments: DataFrame) -> DataFrame:
     return rows.join(texts, "uid", "left").select("uid", "tags", tokenize("text").alias("tokens"))
 
 
-def fit_vectorizer(rows: DataFrame) -> tuple[CountVectorizerModel, DataFrame]:
-    """Word-count vectorizer over the labelled set's vocabulary (fewer than 100,000 words)."""
-    vocab = vocabulary(rows.select("uid", "tokens"))
+def vectorizer_from(vocab: DataFrame) -> CountVectorizerModel:
+    """Word-count vectorizer whose feature i is the vocabulary word of index i + 1.
+
+    The vocabulary holds fewer than 100,000 words (a bound of its construction), so its words
+    can be handed to the model on the driver.
+    """
     words = [r["word"] for r in vocab.orderBy("idx").select("word").collect()]
-    if not words:
-        words = [""]
-    model = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features")
-    return model, vocab
+    return CountVectorizerModel.from_vocabulary(words or [""], inputCol="tokens", outputCol="features")
 
 
 def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore, run_id: int, round_id: int,
@@ -139,13 +140,10 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
               .orderBy("rank").select("tag", "n_pos").collect())
     tags = [r["tag"] for r in chosen]
     n_total = rows.count()
-    vectorizer, vocab = fit_vectorizer(rows)
-    vec_path = store.path_for(run_id, round_id, "vectorizer")
-    vectorizer.write().overwrite().save(vec_path)
     vocab_path = store.path_for(run_id, round_id, "vocabulary")
-    vocab.write.mode("overwrite").parquet(vocab_path)
-    store.register([{"run_id": run_id, "round_id": round_id, "kind": "vectorizer", "path": vec_path, "status": "saved"},
-                    {"run_id": run_id, "round_id": round_id, "kind": "vocabulary", "path": vocab_path, "status": "saved"}])
+    vocabulary(rows.select("uid", "tokens")).write.mode("overwrite").parquet(vocab_path)
+    vectorizer = vectorizer_from(spark.read.parquet(vocab_path))
+    store.register([{"run_id": run_id, "round_id": round_id, "kind": "vocabulary", "path": vocab_path, "status": "saved"}])
     if not tags:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
