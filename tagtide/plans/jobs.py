@@ -266,6 +266,13 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.cluster_sizes(assigned, t.round_labels)
 
 
+def cluster_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, round and score cluster: cluster size, unlabelled records and the next round's sample."""
+    t = Tables(spark, data_dir)
+    assigned = scores.assign_clusters(scores.score_points(t.round_scores, CENTRE_TAGS), CENTRES)
+    return scores.cluster_balance(assigned, t.round_labels)
+
+
 def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = tags + 1, seed 0) on the score vectors of the smallest run's first round; the
     model is saved and registered."""
