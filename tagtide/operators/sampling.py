@@ -33,10 +33,32 @@ def _require_size(sample: DataFrame, n: int, what: str) -> DataFrame:
     return kept
 
 
+# Largest n drawn with a top-n plan: its final task keeps n rows in memory. Beyond it the draw
+# numbers the hash order with the distributed ordinal and keeps positions below n.
+TOP_N_LIMIT = 100_000
+
+
+def smallest(df: DataFrame, n: int, order: list[str], group: list[str] | None = None) -> DataFrame:
+    """The n rows of ``df`` (of each group, when ``group`` is given) first in ``order``.
+
+    Up to ``TOP_N_LIMIT`` rows this is a top-n plan (``TakeOrderedAndProject``, or a partial
+    ``WindowGroupLimit`` per group); beyond, rows are numbered with the distributed ordinal so no
+    task holds n rows.
+    """
+    group = list(group or [])
+    if n <= TOP_N_LIMIT:
+        if not group:
+            return df.orderBy(*order).limit(n)
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(n)).drop("_rn")
+    ranked = position_within(df, group, order, out="_rn")
+    return ranked.filter(F.col("_rn") < F.lit(n)).drop("_rn")
+
+
 def sample_keys_by_hash(keys: DataFrame, n: int, seed: int, key: str = "uid") -> DataFrame:
     """The n keys with the smallest seeded hash, ties by key; ``h`` is kept."""
-    return (keys.select(key).distinct().withColumn("h", seeded_hash(seed, F.col(key)))
-            .orderBy("h", key).limit(n))
+    hashed = keys.select(key).distinct().withColumn("h", seeded_hash(seed, F.col(key)))
+    return smallest(hashed, n, ["h", key])
 
 
 def sample_random(population: DataFrame, n: int, seed: int, strict: bool = True, key: str = "uid") -> DataFrame:
@@ -76,7 +98,8 @@ def sample_by_cluster(population: DataFrame, n: int, seed: int, strict: bool = F
 
     Quota q = n // clusters present; the q smallest hashes of each cluster (all when fewer), then
     the rest filled from the remaining population by smallest hash. Strict mode fails when a
-    cluster holds fewer than q.
+    cluster holds fewer than q. The cluster sizes (one row per cluster) are the only rows that
+    reach the driver.
     """
     pop = population.withColumn("h", seeded_hash(seed, F.col("uid")))
     sizes = pop.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -87,14 +110,10 @@ def sample_by_cluster(population: DataFrame, n: int, seed: int, strict: bool = F
         short = [r["cluster"] for r in sizes if r["_n"] < q]
         if short:
             raise SampleError(f"cluster(s) {short} hold fewer rows than the quota {q}")
-    w = Window.partitionBy("cluster").orderBy("h", "uid")
-    quota = (pop.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(q))
-             .select("uid", "cluster", "h", F.lit(0).alias("_fill")))
-    quota = materialize(quota)
-    rest = (pop.join(quota.select("uid"), "uid", "left_anti").orderBy("h", "uid").limit(n)
-            .select("uid", "cluster", "h", F.lit(1).alias("_fill")))
-    both = quota.unionByName(rest).orderBy("_fill", "h", "uid").limit(n)
-    return both.select("uid", "cluster")
+    quota = materialize(smallest(pop.select("uid", "cluster", "h"), q, ["h", "uid"], ["cluster"]))
+    need = n - quota.count()
+    rest = smallest(pop.join(quota.select("uid"), "uid", "left_anti").select("uid", "cluster", "h"), need, ["h", "uid"])
+    return quota.unionByName(rest).select("uid", "cluster")
 
 
 def train_test_split(rows: DataFrame, tags: list[str], seed: int, attempts: int = 50,

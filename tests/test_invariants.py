@@ -282,3 +282,15 @@ def test_validate_records(spark):
         validate_records(spark.createDataFrame([(1, "a"), (1, "b")], "uid long, text string"))
     with pytest.raises(RecordKeyError):
         validate_records(spark.createDataFrame([(None, "a")], "uid long, text string"))
+
+
+def test_large_draws_match_the_top_n_plan(spark, sf001, monkeypatch):
+    keys = Tables(spark, sf001).comments.select("uid")
+    small = {r["uid"] for r in sampling.sample_keys_by_hash(keys, 500, 7).collect()}
+    pop = keys.distinct().withColumn("cluster", (F.col("uid") % 3).cast("int"))
+    strat = sorted(tuple(r) for r in sampling.sample_by_cluster(pop, 90, 7).collect())
+    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
+    large = {r["uid"] for r in sampling.sample_keys_by_hash(keys, 500, 7).collect()}
+    assert small == large and len(small) == 500
+    assert sorted(tuple(r) for r in sampling.sample_by_cluster(pop, 90, 7).collect()) == strat
+    assert len(strat) == 90 and len({u for u, _ in strat}) == 90
