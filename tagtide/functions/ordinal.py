@@ -45,3 +45,25 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     result = joined.select(*[n[c] for c in df.columns],
                            (F.col("s._off") + F.col("n._mid") - F.col("s._first")).cast("bigint").alias(out))
     return result
+
+
+# Largest n drawn with a top-n plan: its final task keeps n rows in memory. Beyond it the draw
+# numbers the hash order with the distributed ordinal and keeps positions below n.
+TOP_N_LIMIT = 100_000
+
+
+def smallest(df: DataFrame, n: int, order: list[Column | str], group: list[str] | None = None) -> DataFrame:
+    """The n rows of ``df`` (of each group, when ``group`` is given) first in ``order``.
+
+    Up to ``TOP_N_LIMIT`` rows this is a top-n plan (``TakeOrderedAndProject``, or a partial
+    ``WindowGroupLimit`` per group); beyond, rows are numbered with the distributed ordinal so no
+    task holds n rows.
+    """
+    group = list(group or [])
+    if n <= TOP_N_LIMIT:
+        if not group:
+            return df.orderBy(*order).limit(n)
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(n)).drop("_rn")
+    ranked = position_within(df, group, order, out="_rn")
+    return ranked.filter(F.col("_rn") < F.lit(n)).drop("_rn")

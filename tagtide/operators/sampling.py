@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.hashing import hex_int, seeded_hash
 from tagtide.functions.latest import current_texts_of
-from tagtide.functions.ordinal import position_within
+from tagtide.functions.ordinal import position_within, smallest
 from tagtide.functions.tags import parse_tags
 from tagtide.session import materialize
 
@@ -33,28 +33,6 @@ def _require_size(sample: DataFrame, n: int, what: str) -> DataFrame:
     return kept
 
 
-# Largest n drawn with a top-n plan: its final task keeps n rows in memory. Beyond it the draw
-# numbers the hash order with the distributed ordinal and keeps positions below n.
-TOP_N_LIMIT = 100_000
-
-
-def smallest(df: DataFrame, n: int, order: list[str], group: list[str] | None = None) -> DataFrame:
-    """The n rows of ``df`` (of each group, when ``group`` is given) first in ``order``.
-
-    Up to ``TOP_N_LIMIT`` rows this is a top-n plan (``TakeOrderedAndProject``, or a partial
-    ``WindowGroupLimit`` per group); beyond, rows are numbered with the distributed ordinal so no
-    task holds n rows.
-    """
-    group = list(group or [])
-    if n <= TOP_N_LIMIT:
-        if not group:
-            return df.orderBy(*order).limit(n)
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(n)).drop("_rn")
-    ranked = position_within(df, group, order, out="_rn")
-    return ranked.filter(F.col("_rn") < F.lit(n)).drop("_rn")
-
-
 def sample_keys_by_hash(keys: DataFrame, n: int, seed: int, key: str = "uid") -> DataFrame:
     """The n keys with the smallest seeded hash, ties by key; ``h`` is kept."""
     hashed = keys.select(key).distinct().withColumn("h", seeded_hash(seed, F.col(key)))

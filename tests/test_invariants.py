@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tagtide.functions import ordinal
 from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import parse_tags
 from tagtide.functions.text import FILTER_CHARS, tokenize
@@ -289,7 +290,7 @@ def test_large_draws_match_the_top_n_plan(spark, sf001, monkeypatch):
     small = {r["uid"] for r in sampling.sample_keys_by_hash(keys, 500, 7).collect()}
     pop = keys.distinct().withColumn("cluster", (F.col("uid") % 3).cast("int"))
     strat = sorted(tuple(r) for r in sampling.sample_by_cluster(pop, 90, 7).collect())
-    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
+    monkeypatch.setattr(ordinal, "TOP_N_LIMIT", 10)
     large = {r["uid"] for r in sampling.sample_keys_by_hash(keys, 500, 7).collect()}
     assert small == large and len(small) == 500
     assert sorted(tuple(r) for r in sampling.sample_by_cluster(pop, 90, 7).collect()) == strat
