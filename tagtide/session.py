@@ -20,12 +20,19 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tagtide") -> SparkSession:
-    """A session with UTC time, adaptive execution and the UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tagtide",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with UTC time, adaptive execution and the UI off.
+
+    ``driver_memory`` sizes the driver JVM when this call starts it; in local mode the driver
+    JVM also runs every task, so give it the memory the executors would have.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
