@@ -13,6 +13,7 @@ never scans folders.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -63,6 +64,7 @@ class TrainParams:
     max_iter: int = 50
     reg_param: float = 0.01
     threads: int = 4
+    rows_per_partition: int = 50_000
 
 
 class ModelStore:
@@ -155,6 +157,10 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
     split, per_tag = train_test_split(rows.select("uid", "tags"), tags, params.seed, params.attempts, params.test_share)
     split = materialize(split)
     accepted = {r["tag"]: r["attempt"] for r in per_tag.collect()}
+    # Each optimizer iteration is one pass over the training rows; partitions sized to the labelled
+    # set keep a small set from paying for dozens of nearly empty tasks per iteration.
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                       math.ceil(n_total / params.rows_per_partition)))
     features = materialize(vectorizer.transform(rows).select("uid", "tags", "features"))
 
     def fit_one(tag: str) -> dict:
@@ -171,7 +177,7 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
         weight = F.when(F.col("y") == 1.0, F.lit(n / (2.0 * p))).otherwise(F.lit(n / (2.0 * (n - p))))
         lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=params.max_iter,
                                 regParam=params.reg_param, family="binomial")
-        model = lr.fit(train.withColumn("w", weight))
+        model = lr.fit(train.withColumn("w", weight).repartition(parts))
         test = model.transform(data.filter(F.col("split") == "test"))
         test = test.select(F.lit(tag).alias("tag"), vector_to_array("probability")[1].alias("proba"),
                            F.col("y").cast("int").alias("y"))
