@@ -65,11 +65,14 @@ SKIPPED = "^tag (.+) skipped, (.+)$"
 
 
 def round_events(log: DataFrame) -> DataFrame:
-    """``run_id, line_no, round_id, message`` of parsed lines of the form ``<time>: <LEVEL>:: Round <n>: <message>``."""
+    """``run_id, line_no, round_id, message`` of parsed lines of the form ``<time>: <LEVEL>:: Round <n>: <message>``.
+
+    A round number too large for an int gives a null round_id rather than failing the job.
+    """
     ok = F.col("line").rlike(LINE_PATTERN) & line_time().isNotNull() & F.col("line").rlike(ROUND_EVENT)
     return log.filter(ok).select(
         "run_id", "line_no",
-        F.regexp_extract("line", ROUND_EVENT, 1).cast("int").alias("round_id"),
+        F.regexp_extract("line", ROUND_EVENT, 1).try_cast("int").alias("round_id"),
         F.regexp_extract("line", ROUND_EVENT, 2).alias("message"))
 
 
@@ -86,7 +89,7 @@ def skipped_tags(log: DataFrame) -> DataFrame:
 def _last_number(pattern: str) -> Column:
     """The number captured by ``pattern`` on the round's last line (by line number) that matches it."""
     hit = F.col("message").rlike(pattern)
-    value = F.regexp_extract("message", pattern, 1).cast("bigint")
+    value = F.regexp_extract("message", pattern, 1).try_cast("bigint")
     return F.max(F.when(hit, F.struct(F.col("line_no"), value.alias("v"))))["v"]
 
 

@@ -1,6 +1,6 @@
 WITH ev AS (
   SELECT run_id, line_no,
-         CAST(regexp_extract(line, '^.{23}: [A-Za-z]+:: Round (\d+): (.*)$', 1) AS INTEGER) AS round_id,
+         TRY_CAST(regexp_extract(line, '^.{23}: [A-Za-z]+:: Round (\d+): (.*)$', 1) AS INTEGER) AS round_id,
          regexp_extract(line, '^.{23}: [A-Za-z]+:: Round (\d+): (.*)$', 2) AS message
   FROM run_log
   WHERE regexp_matches(line, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}): ([A-Za-z]+)::')
@@ -9,13 +9,13 @@ WITH ev AS (
 num AS (
   SELECT *,
     CASE WHEN regexp_matches(message, '^labels received, (\d+) rows$')
-         THEN CAST(regexp_extract(message, '^labels received, (\d+) rows$', 1) AS BIGINT) END AS lab,
+         THEN TRY_CAST(regexp_extract(message, '^labels received, (\d+) rows$', 1) AS BIGINT) END AS lab,
     CASE WHEN regexp_matches(message, '^sampling finished, (\d+) records$')
-         THEN CAST(regexp_extract(message, '^sampling finished, (\d+) records$', 1) AS BIGINT) END AS smp,
+         THEN TRY_CAST(regexp_extract(message, '^sampling finished, (\d+) records$', 1) AS BIGINT) END AS smp,
     CASE WHEN regexp_matches(message, '^scoring (\d+) records$')
-         THEN CAST(regexp_extract(message, '^scoring (\d+) records$', 1) AS BIGINT) END AS sco,
+         THEN TRY_CAST(regexp_extract(message, '^scoring (\d+) records$', 1) AS BIGINT) END AS sco,
     CASE WHEN regexp_matches(message, '^finished in (\d+) seconds$')
-         THEN CAST(regexp_extract(message, '^finished in (\d+) seconds$', 1) AS BIGINT) END AS sec,
+         THEN TRY_CAST(regexp_extract(message, '^finished in (\d+) seconds$', 1) AS BIGINT) END AS sec,
     nullif(regexp_extract(message, '^training tag (.+)$', 1), '') AS trained,
     nullif(regexp_extract(message, '^tag (.+) skipped, (.+)$', 1), '') AS skipped
   FROM ev)

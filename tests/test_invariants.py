@@ -14,7 +14,7 @@ from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import parse_tags
 from tagtide.functions.text import FILTER_CHARS, tokenize
 from tagtide.operators import embeddings as emb
-from tagtide.operators import joins, metrics, sampling, scores
+from tagtide.operators import joins, logs, metrics, sampling, scores
 from tagtide.operators.models import ModelStore, TrainParams, score_records, train_tag_models
 from tagtide.plans import jobs
 from tagtide.sources.exchange import RecordSchemaError, canonical_form
@@ -295,3 +295,17 @@ def test_large_draws_match_the_top_n_plan(spark, sf001, monkeypatch):
     assert small == large and len(small) == 500
     assert sorted(tuple(r) for r in sampling.sample_by_cluster(pop, 90, 7).collect()) == strat
     assert len(strat) == 90 and len({u for u, _ in strat}) == 90
+
+
+def test_log_reports_survive_oversized_numbers(spark):
+    # Made-up log lines for the test.
+    rows = [(1, 1, "2026-01-01 10:00:00,000: INFO:: Round 99999999999: tag pet skipped, no positive in test split"),
+            (1, 2, "2026-01-01 10:00:01,000: INFO:: Round 2: scoring 99999999999999999999999 records"),
+            (1, 3, "2026-01-01 10:00:02,000: INFO:: Round 2: finished in 12 seconds"),
+            (1, 4, "2026-01-01 10:00:03,000: INFO:: Round 2: finished in 15 seconds"),
+            (1, 5, "not a log line: Round 2: training tag pet")]
+    log = spark.createDataFrame(rows, "run_id bigint, line_no int, line string")
+    assert [(r["round_id"], r["tag"]) for r in logs.skipped_tags(log).collect()] == [(None, "pet")]
+    costs = {r["round_id"]: r for r in logs.round_costs(log).collect()}
+    assert costs[2]["scored"] is None and costs[2]["seconds"] == 15 and costs[2]["n_lines"] == 3
+    assert costs[2]["tags_trained"] == 0 and costs[None]["tags_skipped"] == 1
