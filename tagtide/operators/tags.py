@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import indicators_to_tags, join_tags, parse_tags
 
 
@@ -34,17 +35,17 @@ def tag_indicators(records: DataFrame, tag_list: list[str], key: str = "uid", ta
 def tag_summary(records: DataFrame, key: str = "uid", tags: str = "tags") -> DataFrame:
     """Per tag: distinct keys carrying it, its share of all distinct keys, rank by count then name.
 
-    The total is a scalar subquery; the ranking window runs over the tag counts, one row per
-    distinct tag.
+    The total is a single number; ranks come from the exact distributed ordinal over the tag
+    counts, so even a free-form tag vocabulary is never sorted in one task.
     """
     counts = tag_long(records, key, tags).groupBy("tag").agg(F.count(F.lit(1)).alias("Pos_Count"))
     total = records.agg(F.countDistinct(key)).scalar()
-    rank_w = Window.orderBy(F.desc("Pos_Count"), F.asc("tag"))
-    return counts.select(
+    ranked = position_within(counts, [], [F.desc("Pos_Count"), F.asc("tag")], out="_pos")
+    return ranked.select(
         F.col("tag").alias("Tag_Name"),
         F.col("Pos_Count"),
         (F.col("Pos_Count") / total).alias("Pos_Rate"),
-        F.row_number().over(rank_w).cast("int").alias("rank"),
+        (F.col("_pos") + 1).cast("int").alias("rank"),
     )
 
 
