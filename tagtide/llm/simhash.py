@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints, found with Golay codes.
 
 Two fingerprints link when at most four of their 64 bits differ. The bits form three segments. Four
-differences leave two segments with at most one each, or one segment equal and its neighbour with at most
-two. The binary Golay code has a codeword within three bits of every 23-bit word, so a segment is named by
-its nearest codeword, and one that differs in a few bits by one of a handful of nearby ones. Fingerprints
-that share such names are compared bit by bit.
+differences leave two segments with at most one each, or one segment equal and another with at most two.
+The binary Golay code has a codeword within three bits of every 23-bit word, so a segment is named by its
+nearest codeword, and one that differs in a bit by one of a handful of nearby ones. Fingerprints that share
+such names are compared bit by bit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
@@ -87,31 +88,42 @@ def _codewords(words: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     return row, (words[row] ^ patterns[bounds[rest[row]] + within]) >> 11
 
 
-def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, key, side): fingerprints within four bits share a key on different sides."""
+def _blocks(part: np.ndarray) -> list[np.ndarray]:
+    """The three blocks of a segment; two differing bits leave at least one of them equal."""
+    return [part & 127, part >> 7 & 127, part >> 14]
+
+
+def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key): fingerprints within four bits share a key.
+
+    Either two segments differ by at most one bit each and the third by at most two, or one segment is equal
+    and another differs by at most two.
+    """
     prints = prints.view(np.uint64)
     parts = [(prints >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64) for at, n in SEGMENTS]
-    nearest = [_codewords(p, 0)[1] for p in parts]
-    out = []
+    nearest, every, out = [_codewords(p, 0)[1] for p in parts], np.arange(len(prints)), []
     for i in range(3):
-        j = (i + 1) % 3
+        j, k = (i + 1) % 3, (i + 2) % 3
         row, code = _codewords(parts[j], 1)
-        out.append((row, i << 58 | nearest[i][row] << 12 | code, 0))
-        row, code = _codewords(parts[i], 1)
-        out.append((row, i << 58 | code << 12 | nearest[j][row], 1))
-        out.append((np.arange(len(prints)), i + 3 << 58 | parts[i] << 12 | nearest[j], 0))
-        row, code = _codewords(parts[j], 2)
-        out.append((row, i + 3 << 58 | parts[i][row] << 12 | code, 1))
-    return tuple(np.concatenate(x) for x in zip(*[(r, k, np.full(len(r), s)) for r, k, s in out]))
-
-
-def _keys(batches):
+        other_row, other_code = _codewords(parts[i], 1)
+        for b, block in enumerate(_blocks(parts[k])):
+            kind = i * 3 + b << 40
+            out.append((row, kind | nearest[i][row] << 20 | code << 8 | block[row]))
+            out.append((other_row, kind | other_code << 20 | nearest[j][other_row] << 8 | block[other_row]))
+        for n, other in enumerate((j, k)):
+            for b, block in enumerate(_blocks(parts[other])):
+                out.append((every, 9 + i * 6 + n * 3 + b << 40 | parts[i] << 8 | block))
+    row, key = (np.concatenate(x) for x in zip(*out))
+    return row, key
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch.column(0).to_numpy(zero_copy_only=False)
-        for lo in range(0, len(prints), 10_000):
-            some = prints[lo:lo + 10_000]
-            row, key, side = bucket_keys(some)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(side == 1), pa.array(some[row])], names=["key", "side", "print"])
+        for lo in range(0, len(prints), 2000):
+            some = prints[lo:lo + 2000]
+            row, key = bucket_keys(some)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(some[row])], names=["key", "print"])
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -123,9 +135,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"at most {MAX_BITS} bits can be searched for")
-    keys = prints.select("print").mapInArrow(_keys, "key bigint, side boolean, print bigint")
+    # few bytes become many keys: without a fixed number, adaptive execution would make them in a few tasks
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.select("print").repartition(parts, "print").mapInArrow(_keys, "key bigint, print bigint")
     shared = keys.groupBy("key").agg(F.min("print").alias("pivot"), F.max("print").alias("last")).filter("pivot <> last").drop("last")
-    buckets = materialize(keys.join(shared, "key"))
+    buckets = materialize(keys.join(shared, "key").distinct())
 
     def near(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
@@ -133,10 +147,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     stars = connected_components(buckets.filter(near("print", "pivot")).select(F.col("print").alias("a"), F.col("pivot").alias("b")))
     stars = materialize(stars)
     placed = (buckets.drop("pivot").join(stars, buckets["print"] == stars["id"], "left")
-              .select("key", "side", "print", F.coalesce("component", "print").alias("component")))
-    one = placed.filter("not side").select("key", F.col("print").alias("p"), F.col("component").alias("a"))
-    other = placed.filter("side").select("key", F.col("print").alias("q"), F.col("component").alias("b"))
-    across = one.join(other, "key").filter((F.col("a") != F.col("b")) & near("p", "q")).select("a", "b").distinct()
+              .select("key", "print", F.coalesce("component", "print").alias("component")))
+    one = placed.select("key", F.col("print").alias("p"), F.col("component").alias("a"))
+    other = placed.select("key", F.col("print").alias("q"), F.col("component").alias("b"))
+    across = one.join(other, "key").filter((F.col("a") < F.col("b")) & near("p", "q")).select("a", "b").distinct()
     return connected_components(stars.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
 
 
