@@ -28,8 +28,8 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 MARK = "|"
 
 #: A task forgets its words beyond either bound and goes on with an empty memory.
-MAX_WORDS = 1_000_000
-MAX_TOKENS = 16_000_000
+MAX_WORDS = 700_000
+MAX_TOKENS = 8_000_000
 
 
 class _Slots(dict):
@@ -136,7 +136,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def small_batches(texts: list[str | None], max_chars: int = 8_000_000) -> Iterable[slice]:
+def small_batches(texts: list[str | None], max_chars: int = 2_000_000) -> Iterable[slice]:
     """Consecutive slices of the texts with about `max_chars` characters each, one text at least."""
     start = size = 0
     for i, text in enumerate(texts):
