@@ -16,6 +16,7 @@ import datetime as _dt
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -80,7 +81,7 @@ class ModelStore:
 
     def path_for(self, run_id: int, round_id: int, kind: str, tag: str | None = None) -> str:
         base = f"{self.root}/run_id={run_id}/round_id={round_id}/{kind}"
-        return f"{base}/tag={tag}" if tag is not None else base
+        return f"{base}/tag={quote(tag, safe='')}" if tag is not None else base
 
     def register(self, rows: list[dict]) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -150,7 +151,9 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
         return spark.createDataFrame([], RESULT_SCHEMA)
 
     snapshot_path = store.path_for(run_id, round_id, "training_snapshot")
-    snapshot = rows.select("uid", "tags", *[has_tag(F.col("tags"), F.lit(t)).alias(f"Tag_{t}") for t in tags])
+    # one row per record and tag: tags that differ only in case, or hold dots, make no good column names
+    snapshot = rows.select("uid", "tags", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("tag"), has_tag(F.col("tags"), F.lit(t)).alias("y")) for t in tags])))
     snapshot.write.mode("overwrite").parquet(snapshot_path)
     store.register([{"run_id": run_id, "round_id": round_id, "kind": "training_snapshot", "path": snapshot_path,
                      "status": "saved"}])

@@ -18,7 +18,7 @@ from tagtide.operators.models import train_tag_models as fit_tag_models
 from tagtide.session import fresh_path
 from tagtide.sources.exchange import canonical_form as to_exchange
 from tagtide.sources.exchange import write_exchange
-from tagtide.sources.tables import CODED_WIDE_TAGS, Tables
+from tagtide.sources.tables import CODED_WIDE_TAGS, Tables, read_required
 
 CUTOFF = 0.6
 SEED = 7
@@ -37,8 +37,7 @@ def _eval_rows(t: Tables) -> DataFrame:
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean keyed record table; conflicting keys are written to a quarantine table beside it."""
-    t = Tables(spark, data_dir)
-    recs, quarantine = records.ingest_comments(t.comments)
+    recs, quarantine = records.ingest_comments(read_required(spark, data_dir, "comments", ["uid", "text"]))
     out = fresh_path(spark, "ingest_comments")
     recs.write.parquet(f"{out}/records")
     quarantine.write.parquet(f"{out}/quarantine")
@@ -47,7 +46,7 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments in exchange form, also written as JSON Lines."""
-    df = to_exchange(Tables(spark, data_dir).comments)
+    df = to_exchange(read_required(spark, data_dir, "comments", ["uid", "text"]))
     write_exchange(df, fresh_path(spark, "canonical_form"), "json")
     return df
 
@@ -281,10 +280,10 @@ def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     one = sc.filter((F.col("run_id") == run) & (F.col("round_id") == 1))
     tag_list = sorted(r["tag"] for r in one.select("tag").distinct().collect())
     pts = scores.score_points(one, tag_list, key=["uid"])
-    model, assigned = scores.fit_score_clusters(pts, len(tag_list) + 1, seed=0)
+    centres, assigned = scores.fit_score_clusters(pts, len(tag_list) + 1, seed=0)
     store = ModelStore(spark, fresh_path(spark, "models"))
     path = store.path_for(run, 1, "kmeans")
-    model.write().overwrite().save(path)
+    scores.save_centres(spark, centres, path)
     store.register([{"run_id": run, "round_id": 1, "kind": "kmeans", "path": path, "status": "saved"}])
     return assigned
 

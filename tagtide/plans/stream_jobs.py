@@ -10,7 +10,7 @@ from tagtide.operators import joins
 from tagtide.operators.models import ModelStore, TrainParams
 from tagtide.operators.models import train_tag_models as fit_tag_models
 from tagtide.session import fresh_path
-from tagtide.sources.tables import Tables
+from tagtide.sources.tables import SCHEMAS, Tables, table_path
 from tagtide.streaming import jobs as sj
 from tagtide.streaming import upsert
 
@@ -20,21 +20,29 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | None]:
+    """Where to stream a table from: its own folder of part files, or the one file in the data folder."""
+    path = table_path(data_dir, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    alone = all(f.endswith(f"/{name}.parquet") for f in files)
+    return {"source": data_dir, "glob": f"{name}.parquet"} if alone else {"source": path, "glob": None}
+
+
 def comments_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "comments_stream_ingest")
-    sj.comments_ingest(spark, data_dir, table, ckpt, glob="comments.parquet")
+    sj.comments_ingest(spark, table=table, checkpoint=ckpt, **_source(spark, data_dir, "comments"))
     return upsert.current(spark, table, ["uid"]).select("uid", "text", "tags", "survey_id", "received_at", "n_rows")
 
 
 def latest_answers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "latest_answers_stream")
-    sj.latest_answers(spark, data_dir, table, ckpt, glob="coded_answers.parquet")
+    sj.latest_answers(spark, table=table, checkpoint=ckpt, **_source(spark, data_dir, "coded_answers"))
     return upsert.current(spark, table, ["uid"]).select("uid", "tags", "coder_id", "coded_at", "n_answers")
 
 
 def tag_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "tag_summary_stream")
-    sj.tag_counts(spark, data_dir, table, ckpt, glob="comments.parquet")
+    sj.tag_counts(spark, table=table, checkpoint=ckpt, **_source(spark, data_dir, "comments"))
     return sj.tag_summary_view(spark, table)
 
 
@@ -49,5 +57,5 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_tag_models(one, t.comments, store, run, rnd, TrainParams())
     vectorizer, models = store.load_round(run, rnd)
     table, ckpt = _paths(spark, "score_stream")
-    sj.score_stream(spark, data_dir, table, ckpt, vectorizer, models, glob="comments.parquet")
+    sj.score_stream(spark, table=table, checkpoint=ckpt, vectorizer=vectorizer, models=models, **_source(spark, data_dir, "comments"))
     return upsert.current(spark, table, ["uid", "tag"]).select("uid", "tag", "proba", "label")

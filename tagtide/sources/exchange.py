@@ -60,11 +60,16 @@ def write_exchange(df: DataFrame, path: str, fmt: str = "json") -> None:
 
 
 def read_exchange(spark: SparkSession, path: str, multiline: bool = False,
-                  schema: T.StructType = EXCHANGE_SCHEMA) -> DataFrame:
+                  schema: T.StructType = EXCHANGE_SCHEMA, required: tuple[str, ...] = ()) -> DataFrame:
     """Read exchange records from JSON Lines, or from JSON array files with ``multiline=True``.
 
-    A JSON array file is read by one task, so land it as Parquet once before heavy work.
+    A JSON array file is read by one task, so land it as Parquet once before heavy work. It is an error
+    when the records lack a field of ``required``; looking for it reads the files once more.
     """
+    if required:
+        present = spark.read.option("multiLine", multiline).json(path).columns
+        if missing := [c for c in required if c not in present]:
+            raise ValueError(f"{path} lacks the field(s) {', '.join(missing)}")
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 

@@ -104,6 +104,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_required(spark: SparkSession, data_dir: str, name: str, required: list[str]) -> DataFrame:
+    """``read_table`` for jobs that need some columns: it is an error when the files themselves lack one."""
+    present = spark.read.parquet(table_path(data_dir, name)).columns
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the column(s) {', '.join(missing)}")
+    return read_table(spark, data_dir, name)
+
+
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, path).comments``."""
 
