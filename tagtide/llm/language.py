@@ -12,11 +12,13 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagtide.sources.tables import table_path
 
@@ -41,6 +43,10 @@ UNKNOWN = "und"
 DIMENSIONS = 1 << 13
 #: Labelled rows that the classifiers learn from; more are sampled down to about this number.
 MAX_TRAINING_ROWS = 10_000
+#: The sample is small and read many times, so it lies in partitions of this number of rows.
+ROWS_PER_PARTITION = 5_000
+#: Weight of the squared norm against the mean loss, in the softmax and in the vector machines.
+REGULARIZATION = 0.001
 
 
 def family_of(lang: str) -> str:
@@ -77,6 +83,48 @@ def _frequencies(text: str) -> SparseVector:
     return SparseVector(DIMENSIONS, slots, counts / max(1, counts.sum()))
 
 
+@F.udf(T.StructType().add("slots", T.ArrayType(T.IntegerType())).add("shares", T.ArrayType(T.DoubleType())))
+def _as_arrays(x: SparseVector) -> tuple[list[int], list[float]]:
+    return x.indices.tolist(), x.values.tolist()
+
+
+def separate(rows: pd.DataFrame, passes: int = 50, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
+    """Weights and bias of the linear support vector machine between rows of side 1 and of side -1.
+
+    Dual coordinate descent on the hinge loss: each step solves for the multiplier of one row. Features
+    are scaled to unit deviation while it learns; the weights returned are for the features as given.
+    """
+    slots, shares, side = list(rows["slots"]), list(rows["shares"]), rows["side"].to_numpy(np.float64)
+    n, flat, values = len(rows), np.concatenate(slots), np.concatenate(shares)
+    mean = np.bincount(flat, values, DIMENSIONS) / n
+    deviation = np.sqrt(np.maximum(np.bincount(flat, values ** 2, DIMENSIONS) / n - mean ** 2, 0))
+    scale = np.divide(1, deviation, out=np.zeros(DIMENSIONS), where=deviation > 1e-12)
+    shares = [x * scale[at] for at, x in zip(slots, shares)]
+    norms = np.array([x @ x + 1 for x in shares])
+    most, multipliers, weights, bias = 1 / (REGULARIZATION * n), np.zeros(n), np.zeros(DIMENSIONS), 0.0
+    order = np.random.default_rng(0)
+    for _ in range(passes):
+        worst = 0.0
+        for i in order.permutation(n):
+            at, x, y = slots[i], shares[i], side[i]
+            slope = y * (weights[at] @ x + bias) - 1
+            new = min(max(multipliers[i] - slope / norms[i], 0.0), most)
+            step = (new - multipliers[i]) * y
+            if step:
+                worst = max(worst, abs(slope))
+                multipliers[i] = new
+                weights[at] += step * x
+                bias += step
+        if worst < tolerance:
+            break
+    return weights * scale, bias
+
+
+def _separate_pair(rows: pd.DataFrame) -> pd.DataFrame:
+    weights, bias = separate(rows)
+    return pd.DataFrame({"pair": rows["pair"].iloc[:1], "weights": [weights], "bias": [bias]})
+
+
 @dataclass
 class LanguageModel:
     """Weights of all classifiers side by side, one column each."""
@@ -116,12 +164,15 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the whole texts of about `max_rows` labelled rows, chosen by a hash of their text.
 
+    A text that repeats is learned from once for each of its languages, so that the bound holds whatever
+    repeats. Each vector machine is learned in a task of its own, from the sampled rows of its two languages.
     Rows without a language or without letters teach nothing. With no such rows the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
     share = min(1.0, max_rows / max(1, rows.count()))
     sample = (rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-              .withColumn("x", _frequencies("text")).drop("text").cache())
+              .dropDuplicates(["text", "lang"]).withColumn("x", _frequencies("text")).drop("text")
+              .repartition(-(-max_rows // ROWS_PER_PARTITION)).cache())
     langs = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     languages: dict[str, list[str]] = {}
     for lang in langs:
@@ -135,16 +186,20 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     columns, bias = [np.zeros(DIMENSIONS)], [0.0]
     if len(model.families) > 1:
-        fit = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", maxIter=40, regParam=0.001).fit(
+        fit = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", maxIter=40, regParam=REGULARIZATION).fit(
             sample.withColumn("y", labels(langs, [model.families.index(family_of(name)) for name in langs])))
         columns, bias = list(fit.coefficientMatrix.toArray()), list(fit.interceptVector.toArray())
-    for close in languages.values():
-        for one, other in combinations(close, 2):
-            fit = LinearSVC(featuresCol="x", labelCol="y", maxIter=40, regParam=0.001).fit(
-                sample.filter(F.col("lang").isin(one, other)).withColumn("y", labels([one, other], [1, 0])))
-            model.pairs[one, other] = len(columns)
-            columns.append(fit.coefficients.toArray())
-            bias.append(fit.intercept)
+    pairs = [pair for close in languages.values() for pair in combinations(close, 2)]
+    if pairs:
+        sides = sample.sparkSession.createDataFrame(
+            [(i, lang, side) for i, pair in enumerate(pairs) for lang, side in zip(pair, (1, -1))], "pair int, lang string, side int")
+        rows = (sample.join(F.broadcast(sides), "lang")  # one row for each pair and side of it
+                .select("pair", "side", _as_arrays("x").alias("x")).select("pair", "side", "x.*"))
+        fits = rows.groupBy("pair").applyInPandas(_separate_pair, "pair int, weights array<double>, bias double").collect()
+        for fit in sorted(fits, key=lambda f: f["pair"]):
+            model.pairs[pairs[fit["pair"]]] = len(columns)
+            columns.append(np.array(fit["weights"]))
+            bias.append(fit["bias"])
     sample.unpersist()
     model.weights, model.bias = np.stack(columns, axis=1).astype(np.float32), np.array(bias)
     return model
