@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -255,3 +256,14 @@ def test_empty_tables(spark):
     folder = fresh_path(spark, "test")
     web_archives.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), folder)
     assert web_archives.read_archives(spark, folder).count() == 0
+
+
+def test_vector_machine_finds_the_widest_margin():
+    points = [(0.9, 0.1, 1), (0.6, 0.4, 1), (0.4, 0.6, -1), (0.1, 0.9, -1)]
+    rows = pd.DataFrame([(np.array([3, 7]), np.array([a, b]), side) for a, b, side in points],
+                        columns=["slots", "shares", "side"])
+    weights, bias = language.separate(rows, passes=2000, tolerance=1e-6)
+    margins = [side * (a * weights[3] + b * weights[7] + bias) for a, b, side in points]
+    assert margins[1] == pytest.approx(1, abs=0.01) and margins[2] == pytest.approx(1, abs=0.01)
+    assert margins[0] > 2 and margins[3] > 2
+    assert np.count_nonzero(weights) == 2
