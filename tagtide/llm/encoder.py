@@ -27,9 +27,9 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Stands between words that are encoded in one string; words that hold it are encoded alone.
 MARK = "|"
 
-#: A task forgets its words beyond either bound and goes on with an empty memory.
-MAX_WORDS = 700_000
-MAX_TOKENS = 8_000_000
+#: Beyond either bound a task forgets its words, but for the most frequent ones that fill half of it.
+MAX_WORDS = 400_000
+MAX_TOKENS = 5_000_000
 
 
 class _Slots(dict):
@@ -40,6 +40,12 @@ class _Slots(dict):
         return slot
 
 
+def _ranges(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values of all ranges, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(firsts - before, sizes) + np.arange(sizes.sum())]
+
+
 class TextEncoder:
     """Encodes texts into one flat id array and the length of each text.
 
@@ -60,13 +66,21 @@ class TextEncoder:
         self.vocab_size = self._tokenizer.get_vocab_size()
         self._tokenizer.encode_special_tokens = True
         [[self._mark_id]] = self._ids_of([" " * self._keeps_blanks + MARK])
-        self._forget()
-
-    def _forget(self) -> None:
         self._slots = _Slots()
         self._ids = np.zeros(0, np.uint32)
         self._firsts = np.zeros(0, np.int64)
         self._sizes = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the words met more than once, the most frequent first, up to half of each bound."""
+        kept = np.argsort(-self._uses, kind="stable")[:MAX_WORDS // 2]
+        kept = kept[(self._uses[kept] > 1) & (np.cumsum(self._sizes[kept]) <= MAX_TOKENS // 2)]
+        words = list(self._slots)
+        self._slots = _Slots((words[slot], i) for i, slot in enumerate(kept.tolist()))
+        self._ids = _ranges(self._ids, self._firsts[kept], self._sizes[kept])
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept]
+        self._firsts = np.cumsum(self._sizes) - self._sizes
 
     def _words(self, text: str) -> list[str]:
         """Keys of the text's parts; a key that starts with a blank stands for the rest of it as it is."""
@@ -109,7 +123,7 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (uint32) and the number of ids of each text, `end_id` after each one included."""
         if len(self._slots) > MAX_WORDS or len(self._ids) > MAX_TOKENS:
-            self._forget()
+            self._forget_rare()
         slot_of, slots, counts = self._slots.__getitem__, [], []
         for text in texts:
             words = self._words(text or "")
@@ -124,10 +138,12 @@ class TextEncoder:
         if not slots:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         flat = np.concatenate(slots)
-        first, size = firsts[flat], sizes[flat]
+        uses = np.bincount(flat, minlength=len(self._sizes))[:len(self._sizes)]
+        uses[:len(self._uses)] += self._uses
+        self._uses = uses
+        size = sizes[flat]
         ends = np.concatenate([[0], np.cumsum(size)])
-        out = ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
-        return out, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
+        return _ranges(ids, firsts[flat], size), np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
 
 
 @lru_cache(maxsize=2)
