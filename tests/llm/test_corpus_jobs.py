@@ -143,6 +143,14 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert (exact["start"], exact["end"], exact["other_start"], exact["other_end"]) == (0, 60, 120, 180)
 
 
+def test_passages_that_adjoin_in_one_text_only_are_all_reported():
+    rng = random.Random(9)
+    parts, between = [invented_text(rng, 70) for _ in range(4)], [invented_text(rng, 40) for _ in range(4)]
+    found = passages.shared_passages(" ".join(parts), " ".join(x for pair in zip(parts[::-1], between) for x in pair))
+    assert [(p["start"], p["end"], p["other_start"], p["similarity"]) for p in found] == [
+        (70 * i, 70 * i + 70, 110 * (3 - i), 1.0) for i in range(4)]
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_tree():
     hashes = np.random.default_rng(0).permutation(400).astype(np.uint64)
     want = set()
