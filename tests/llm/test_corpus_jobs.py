@@ -143,6 +143,21 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert (exact["start"], exact["end"], exact["other_start"], exact["other_end"]) == (0, 60, 120, 180)
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_passages_of_frequent_lines_are_found(spark, edited):
+    rng = random.Random(10)
+    lines = [invented_text(rng, 26) for _ in range(2)]
+    own = [invented_text(rng, 60) for _ in range(6)]
+    again = " ".join(lines).split()
+    if edited:
+        again[25] = "edited"
+    # the first texts hold all shingles of the passage but those across its middle, and not the passage
+    earlier = [" ".join(line.split()[i:i + 20]) for line in lines for i in (0, 6)]
+    texts = [f"{a} {own[0]} {b}" for a, b in zip(earlier, own[1:])] + [f"{own[4]} {' '.join(lines)}", f"{' '.join(again)} {own[5]}"]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert (5, 4) in {(r["doc_id"], r["other_id"]) for r in rows}
+
+
 def test_passages_that_adjoin_in_one_text_only_are_all_reported():
     rng = random.Random(9)
     parts, between = [invented_text(rng, 70) for _ in range(4)], [invented_text(rng, 40) for _ in range(4)]
