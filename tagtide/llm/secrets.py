@@ -3,7 +3,8 @@
 Known shapes are assignments to password-like names, cloud access keys and long hexadecimal strings.
 Beyond them, every long run of key characters is a candidate: a window slides over it, and the Shannon
 entropy of the characters inside is kept up to date by one count up and one count down. Windows above the
-bound of their character class make a span, unless the candidate is on the allow-list.
+bound of their alphabet make a span, unless the candidate is on the allow-list. Of a candidate that a known shape
+touches, the parts outside it are searched.
 """
 
 from __future__ import annotations
@@ -29,10 +30,14 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: Character classes with the entropy, in bits per character, from which a window counts as random.
-CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
-#: Candidates that are never secrets: words and numbers joined by signs, and UUIDs.
+#: Alphabets of keys with the entropy, in bits per character, from which a window counts as random: what 99 % of
+#: windows of random characters from 16, 32, 36 and 64 different ones reach. Runs of upper-case letters and digits
+#: count as base32, which uses 32 of them.
+ALPHABETS = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 2.9), (re.compile(r"[A-Z0-9]{20,}"), 3.34),
+             (re.compile(r"[a-z0-9]{20,}"), 3.4), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.64))
+#: Strings that are never secrets: words and numbers joined by signs, a word with numbers at its ends, and UUIDs.
 ALLOWED = (
+    re.compile(r"[0-9]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*"),
     re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)*"),
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
 )
@@ -59,6 +64,22 @@ def random_part(text: str, least_bits: float, window: int = WINDOW) -> tuple[int
     return None if first is None else (first, last + window)
 
 
+def is_allowed(text: str) -> bool:
+    return any(p.fullmatch(text) for p in ALLOWED)
+
+
+def random_span(text: str) -> tuple[int, int] | None:
+    """From the first to the end of the last random window of a string of key characters, by any alphabet."""
+    first = len(text) - len(text.lstrip("="))  # a key can end with this sign, not begin with it
+    found = []
+    if not is_allowed(text):
+        for chars, bits in ALPHABETS:
+            for run in chars.finditer(text, first):
+                if not is_allowed(run[0]) and (part := random_part(run[0], bits)):
+                    found.append((run.start() + part[0], run.start() + part[1]))
+    return (min(a for a, _ in found), max(b for _, b in found)) if found else None
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and kind; none for a null text."""
     if not text:
@@ -69,13 +90,15 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = [s[1:] for s in spans]
+    known = sorted(s[1:] for s in spans)
     for m in CANDIDATE.finditer(text):
-        if any(p.fullmatch(m[0]) for p in ALLOWED) or any(a < m.end() and m.start() < b for a, b in known):
+        if is_allowed(m[0]):
             continue
-        bits = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
-        if found := random_part(m[0], bits):
-            spans.append(("entropy", m.start() + found[0], m.start() + found[1]))
+        start = m.start()
+        for a, b in [*(k for k in known if k[0] < m.end() and m.start() < k[1]), (m.end(), m.end())]:
+            if found := random_span(text[start:a]):
+                spans.append(("entropy", start + found[0], start + found[1]))
+            start = max(start, b)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

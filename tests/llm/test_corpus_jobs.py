@@ -219,6 +219,19 @@ def test_secrets(text, kinds):
     assert [s[0] for s in secrets.secret_spans(text)] == kinds
 
 
+@pytest.mark.parametrize("alphabet", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789",
+                                      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"])
+def test_random_keys_of_every_alphabet_are_found(alphabet):
+    rng = random.Random(11)
+    keys = ["".join(rng.choices(alphabet, k=24)) for _ in range(1000)]  # made up for this test
+    assert sum(bool(secrets.secret_spans(f"key {key} end")) for key in keys) >= 980
+
+
+def test_a_key_beside_a_known_shape_is_found():
+    access, key = "AKIA" + "Q7" * 8, "q7Zp3kXw9Lr2Vt8Yb5Nc1Md6Hs4Jf0GuEaTiRoKx"  # made up for this test
+    assert secrets.secret_spans(f"{access}={key}") == [("access", 0, 20), ("entropy", 21, 61)]
+
+
 def test_secret_spans_count_code_points_and_can_be_masked(spark):
     docs = spark.createDataFrame([("𝄞é token=abcdef end",), ("clean",), (None,)], "text string")
     assert [s["start"] for s in docs.select(secrets.find_secrets("text").alias("s")).first()["s"]] == [3]
