@@ -19,8 +19,13 @@ from tagtide.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of no known language: null texts and texts without a letter."""
+    """Drop documents of no known language: null texts and texts without a letter.
+
+    When no document names its language, none can be learned, and only the letters decide.
+    """
     model = train_language_model(docs)
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(identify_language(spark, model, "text")["lang"] != UNKNOWN)
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tagtide.llm import (decontamination, inner_product, language, maxent, packing, passages, secrets, simhash,
                          token_files, web_archives)
 from tagtide.session import fresh_path
@@ -260,6 +261,13 @@ def test_languages_of_unseen_texts(spark):
     assert nothing.predict("the") == ("und", 0.0)
 
 
+def test_documents_stay_when_none_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "clean text", None), (2, "中文", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_language_model_counts_and_learns(spark):
     rng = random.Random(8)
     nouns, verbs = invented_text(rng, 30).split(), invented_text(rng, 30).split()
