@@ -43,6 +43,8 @@ UNKNOWN = "und"
 DIMENSIONS = 1 << 13
 #: Labelled rows that the classifiers learn from; more are sampled down to about this number.
 MAX_TRAINING_ROWS = 10_000
+#: Number of hash values by which rows are sampled.
+HASH_VALUES = 1 << 40
 #: The sample is small and read many times, so it lies in partitions of this number of rows.
 ROWS_PER_PARTITION = 5_000
 #: Weight of the squared norm against the mean loss, in the softmax and in the vector machines.
@@ -160,18 +162,32 @@ class LanguageModel:
         return lang, chance * float(1 / (1 + np.exp(-2 * min(min(sure, default=20.0), 20.0))))
 
 
+def rows_to_learn(counts: dict[str, int], most: int) -> dict[str, float]:
+    """How many rows of each language to learn from: all of the rare ones, and equally many of the others."""
+    out, left = {}, float(most)
+    for i, (lang, n) in enumerate(sorted(counts.items(), key=lambda c: c[1])):
+        out[lang] = min(n, left / (len(counts) - i))
+        left -= out[lang]
+    return out
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the whole texts of about `max_rows` labelled rows, chosen by a hash of their text.
 
+    The languages share them evenly, and what a rare one leaves goes to the others.
     A text that repeats is learned from once for each of its languages, so that the bound holds whatever
     repeats. Each vector machine is learned in a task of its own, from the sampled rows of its two languages.
     Rows without a language or without letters teach nothing. With no such rows the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text is not null and lang is not null")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    sample = (rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-              .dropDuplicates(["text", "lang"]).withColumn("x", _frequencies("text")).drop("text")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel()
+    shares = rows.sparkSession.createDataFrame(
+        [(lang, int(n / counts[lang] * HASH_VALUES)) for lang, n in rows_to_learn(counts, max_rows).items()], "lang string, bound bigint")
+    sample = (rows.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(HASH_VALUES)) < F.col("bound"))
+              .select("text", "lang").dropDuplicates(["text", "lang"]).withColumn("x", _frequencies("text")).drop("text")
               .repartition(-(-max_rows // ROWS_PER_PARTITION)).cache())
     langs = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     languages: dict[str, list[str]] = {}

@@ -268,6 +268,15 @@ def test_documents_stay_when_none_names_its_language(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
 
 
+def test_rare_languages_are_learned_among_many_rows(spark):
+    rng = random.Random(12)
+    common = {"en": "the and of with this that from have", "fi": "ja on ei se että hän oli mutta"}
+    rows = [(" ".join(rng.choices(common[lang].split(), k=30)), lang) for lang, n in (("en", 4000), ("fi", 20)) for _ in range(n)]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), max_rows=60)
+    assert model.predict("että hän ei ollut mutta se on")[0] == "fi"
+    assert model.predict("that and this have the")[0] == "en"
+
+
 def test_language_model_counts_and_learns(spark):
     rng = random.Random(8)
     nouns, verbs = invented_text(rng, 30).split(), invented_text(rng, 30).split()
