@@ -346,6 +346,8 @@ def personal_data_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["usual"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+
     usual = F.filter("found", lambda s: s["usual"])
-    numbers = [F.size(F.filter(usual, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *numbers, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -3,6 +3,7 @@
 All names, numbers and addresses are made up for these tests.
 """
 
+import hashlib
 import random
 import re
 import time
@@ -13,7 +14,8 @@ import numpy as np
 import pytest
 
 from tagtide.llm import personal_data
-from tagtide.llm.personal_data import KINDS, SpanField, candidates, find_personal_data, invented_lines, personal_spans, trained_field, usual_spans
+from tagtide.llm.personal_data import KINDS, SpanField, candidates, find_personal_data, invented_lines, personal_data_in_corpus, personal_spans, trained_field, usual_spans
+from tagtide.session import fresh_path
 
 
 def plain_spans(text):
@@ -72,6 +74,19 @@ def test_no_text_takes_much_longer_than_its_length_tells(part):
     assert time.process_time() - start < 5
 
 
+def test_digests_of_a_corpus(spark):
+    folder = fresh_path(spark, "test")
+    texts = [None, "a@b.org 10.0.0.1 +1 (743) 555-3824 4111 1111 1111 1111", "tel. (743) 555-3824, 10.0.0.1"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r["doc_id"]: tuple(r)[1:] for r in personal_data_in_corpus(spark, folder).collect()}
+    for i, text in enumerate(texts):
+        usual = plain_spans(text or "")
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in usual)
+        counts = Counter(s[0] for s in usual)
+        assert got[i][:5] == (*(counts[k] for k in KINDS), hashlib.sha256(listed.encode()).hexdigest())
+    assert got[2][5] == "phone:5:19,ip:21:29"
+
+
 def test_columns_and_odd_texts(spark):
     texts = [None, "", "tel. (743) 555-3824, 10.0.0.1", "é 中 a@b.org", "tel. (743) 555-3824, 10.0.0.1"]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id int, text string, kind int")
