@@ -65,7 +65,7 @@ class BenchmarkBlock:
             named.setdefault(doc, set()).update(self.items[suffix])
         for i in range(len(texts)):
             yield (bounds[i + 1] - bounds[i] - 1, hit[bounds[i]:bounds[i + 1] - 1],
-                   sorted(self.names[x] for x in named.get(i, ())))
+                   sorted({self.names[x] for x in named.get(i, ())}))
 
     def _matches(self, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Mask of hit words, and every occurrence as (place in the corpus, benchmark suffix)."""

@@ -49,7 +49,7 @@ def _ranges(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.nda
 class TextEncoder:
     """Encodes texts into one flat id array and the length of each text.
 
-    The strings of special tokens inside a text are ordinary text. A null text is an empty one.
+    Texts that hold the string of a special token are encoded as a whole. A null text is an empty one.
     """
 
     def __init__(self, path: str) -> None:
@@ -64,7 +64,7 @@ class TextEncoder:
         if self._keeps_blanks and kept["add_prefix_space"]:
             raise ValueError(f"{path}: a tokenizer that adds a leading blank is not supported")
         self.vocab_size = self._tokenizer.get_vocab_size()
-        self._tokenizer.encode_special_tokens = True
+        self._special = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or "(?!)")
         [[self._mark_id]] = self._ids_of([" " * self._keeps_blanks + MARK])
         self._slots = _Slots()
         self._ids = np.zeros(0, np.uint32)
@@ -86,6 +86,8 @@ class TextEncoder:
         """Keys of the text's parts; a key that starts with a blank stands for the rest of it as it is."""
         if not text:
             return []
+        if self._special.search(text):
+            return [" " + text]
         if not self._keeps_blanks:
             return _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
         if _UNEVEN.search(text):

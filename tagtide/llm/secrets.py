@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import islice, takewhile
 from math import log2
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ ALPHABETS = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 2.9), (re.compile(r"[A
 #: Strings that are never secrets: words and numbers joined by signs, a word with numbers at its ends, and UUIDs.
 ALLOWED = (
     re.compile(r"[0-9]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*"),
-    re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)*"),
+    re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?(?:[+/_=-]++(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)*"),
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
 )
 
@@ -90,12 +91,15 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = sorted(s[1:] for s in spans)
+    known, passed = sorted(s[1:] for s in spans), 0
     for m in CANDIDATE.finditer(text):
+        while passed < len(known) and known[passed][1] <= m.start():
+            passed += 1
         if is_allowed(m[0]):
             continue
         start = m.start()
-        for a, b in [*(k for k in known if k[0] < m.end() and m.start() < k[1]), (m.end(), m.end())]:
+        inside = takewhile(lambda k: k[0] < m.end(), islice(known, passed, None))
+        for a, b in [*(k for k in inside if m.start() < k[1]), (m.end(), m.end())]:
             if found := random_span(text[start:a]):
                 spans.append(("entropy", start + found[0], start + found[1]))
             start = max(start, b)

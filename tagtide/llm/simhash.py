@@ -154,6 +154,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return connected_components(stars.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, copy, print, component_id) for every row; copy is a hash that tells texts of one id apart."""
+    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"), fingerprints(text_col, shingle).alias("print")))
+    distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    linked = materialize(link_fingerprints(distinct, max_bits))
+    named = distinct.join(linked, distinct["print"] == linked["id"], "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("component"))
+    groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(named.join(groups, "component").select("print", "component", "component_id"), "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row: component_id is the smallest id in its group.
@@ -162,26 +173,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     are kept. A row without an id belongs to its group but cannot name it; the component_id of a group
     without any id is null. Other columns are ignored.
     """
-    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), fingerprints(text_col, shingle).alias("print")))
-    distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    linked = materialize(link_fingerprints(distinct, max_bits))
-    named = distinct.join(linked, distinct["print"] == linked["id"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(groups, "component").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return _grouped(docs, shingle, max_bits, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once; all columns stay.
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id; all columns stay.
 
-    Rows without an id stay, since nothing tells which document they repeat.
+    Rows that share an id but not their text are documents of their own. Rows without an id stay, since nothing
+    tells which document they repeat.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits, id_col)
-    kept = groups.select(F.col("component_id").alias(id_col)).distinct()
-    return docs.filter(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col]).union(
-        docs.filter(F.col(id_col).isNull()))
+    rows = _grouped(docs.filter(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "copy")).alias("first")).select(
+        "first.doc_id", "first.copy")
+    is_first = (docs[id_col] == first["doc_id"]) & (F.xxhash64(docs[text_col]) == first["copy"])
+    return docs.join(first, is_first, "left_semi").dropDuplicates([id_col, text_col]).union(docs.filter(F.col(id_col).isNull()))
 
 
 def near_duplicates_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,7 +44,6 @@ def test_token_files_give_back_the_ids_of_whole_texts(spark):
     folder, path = fresh_path(spark, "test"), tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(documents(spark, ODD_TEXTS), folder, path)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     want, before = [], 0
     for i, text in enumerate(ODD_TEXTS):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -60,7 +61,6 @@ def test_packing_places_every_piece_once_and_without_gaps(spark):
     texts = ODD_TEXTS + [invented_text(rng, rng.randint(0, 60)) for _ in range(200)]
     rows = packing.pack_documents(documents(spark, texts), path, capacity).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = {(r["doc_id"], r["start"]): np.frombuffer(r["ids"], "<u2").tolist() for r in rows}
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -320,3 +320,35 @@ def test_vector_machine_finds_the_widest_margin():
     assert margins[1] == pytest.approx(1, abs=0.01) and margins[2] == pytest.approx(1, abs=0.01)
     assert margins[0] > 2 and margins[3] > 2
     assert np.count_nonzero(weights) == 2
+
+
+def test_repeated_ids_name_documents_of_their_own(spark):
+    pick = random.Random(8)
+    a, b = invented_text(pick, 60), invented_text(pick, 60)
+    docs = spark.createDataFrame([(1, a, 0), (2, a, 1), (2, b, 2), (2, b, 2), (None, a, 3)], "doc_id int, text string, copy int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r["doc_id"] or 0, r["text"], r["copy"]) for r in kept.collect()) == sorted([(1, a, 0), (2, b, 2), (0, a, 3)])
+
+
+@pytest.mark.parametrize("text", ["-" * 5000 + "1a", "=-" * 3000 + " x1", " ".join(["0123456789abcdef01234567 x"] * 20_000)])
+def test_secret_scans_end_soon_on_signs_and_long_lists(text):
+    start = time.process_time()
+    secrets.secret_spans(text)
+    assert time.process_time() - start < 10
+
+
+@pytest.mark.parametrize("block_bytes", [60, 10_000])
+def test_an_item_with_two_texts_is_listed_once(spark, block_bytes):
+    pick = random.Random(9)
+    a, b = invented_text(pick, 15), invented_text(pick, 15)
+    benchmark = spark.createDataFrame([("x", a), ("x", b)], "item_id string, text string")
+    found = decontamination.find_benchmark(documents(spark, [f"{a} und {b}"]), benchmark, block_bytes=block_bytes).first()
+    assert found["benchmark_match"]["items"] == ["x"]
+
+
+def test_words_that_all_share_one_count_are_known(spark):
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(maxent.KNOWN_WORDS + 10))])
+    got = maxent.score_texts(docs, F.lit(True)).first()
+    assert got["n_known"] == got["n_tokens"] == got["train_tokens"] == maxent.KNOWN_WORDS + 11
+    total = got["n_tokens"] + 0.1 * (got["n_tokens"] + 1)
+    assert got["base_score"] == pytest.approx(got["n_tokens"] * math.log10(1.1 / total))
