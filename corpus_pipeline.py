@@ -37,7 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth stands in the benchmark."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return find_benchmark(docs, benchmark, out="_match").filter(~is_contaminated("_match")).drop("_match")
+    match = "_".join(["match", *docs.columns])  # a name that no column has
+    return find_benchmark(docs, benchmark, out=match).filter(~is_contaminated(match)).drop(match)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
