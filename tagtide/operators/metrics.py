@@ -122,13 +122,14 @@ def _auc_from_ordered(counts: DataFrame, group: list[str], bucket: str | None) -
     return out.select(*group, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), auc.alias("auc"))
 
 
-def roc_auc(rows: DataFrame, group: list[str] = GROUP, buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+def roc_auc(rows: DataFrame, group: list[str] = GROUP, buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Exact tie-corrected ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
 
-    Rows are reduced to distinct scores; each group's distinct scores are split into ``buckets``
-    ranges at approximate quantiles. Bucket choice only balances the work: the result is exact
-    whatever the quantiles are.
+    Rows are reduced to distinct scores; each group's distinct scores are split into ranges of about equal size, as
+    many as the session has shuffle partitions unless ``buckets`` is given, so that even one group spreads over the
+    cluster. The ranges only balance the work: the result is exact whatever they are.
     """
+    buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = _score_counts(rows, group, F.col("proba"))
     qs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*group).agg(F.percentile_approx("_s", qs, accuracy).alias("_bounds"))

@@ -1,25 +1,24 @@
-"""Per-tag text classifiers: fit on a round's labelled set, save, reload and score every record.
+"""Text classifiers for tags: fit on a round's labelled set, save, reload and score every record.
 
-Features are fitted once per round (a word-count vectorizer over the round's vocabulary) and
-shared by all tags; each frequent tag gets its own class-weighted logistic regression, fitted
-on the train side of its seeded hold-out split. Tags are fitted concurrently from a small
-thread pool on the driver; each fit is a distributed ``pyspark.ml`` job. Scoring is a pure
-projection over the record table, so it scales with the number of executors.
+A round has one vocabulary and one class-weighted logistic regression for all of its tags. Every tag has a
+block of weights of its own, so the tags don't influence each other, but each step of the optimizer is one pass
+over the data, however many tags there are. The weights (tags x vocabulary) are held by the driver. Scoring is a
+projection over the record table without a shuffle.
 
-Every saved artefact is listed in a registry table (run, round, kind, tag, path), so loading
-never scans folders.
+Every saved artefact is listed in a registry table (run, round, kind, tag, path), so loading never scans
+folders. Each call saves to new folders: saved models never change.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import math
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from tagtide.operators.sampling import train_test_split
 from tagtide.operators.tags import top_tags
 from tagtide.operators.text import vocabulary
 from tagtide.session import materialize
+from tagtide.sources.exchange import require_columns
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -64,10 +64,18 @@ class TrainParams:
     test_share: float = 0.1
     max_iter: int = 50
     reg_param: float = 0.01
-    threads: int = 4
     rows_per_partition: int = 50_000
 
 
+@dataclass
+class TagModels:
+    """The models of a round: the regression's weights stand in one block for each tag, in the order of `tags`."""
+
+    vectorizer: CountVectorizerModel
+    tags: list[str]
+    regression: LogisticRegressionModel | None
+
+
 class ModelStore:
     """Model artefacts under one root folder, listed in the registry table ``<root>/registry``."""
 
@@ -79,9 +87,9 @@ class ModelStore:
     def registry_path(self) -> str:
         return f"{self.root}/registry"
 
-    def path_for(self, run_id: int, round_id: int, kind: str, tag: str | None = None) -> str:
-        base = f"{self.root}/run_id={run_id}/round_id={round_id}/{kind}"
-        return f"{base}/tag={quote(tag, safe='')}" if tag is not None else base
+    def path_for(self, run_id: int, round_id: int, kind: str) -> str:
+        """A new folder for an artefact of a round."""
+        return f"{self.root}/run_id={run_id}/round_id={round_id}/{kind}/{uuid.uuid4().hex}"
 
     def register(self, rows: list[dict]) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -91,22 +99,24 @@ class ModelStore:
     def registry(self) -> DataFrame:
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path)
 
-    def entries(self, run_id: int, round_id: int) -> list:
-        """Latest registry entry per (kind, tag) of one round (a handful of rows)."""
-        reg = self.registry().filter((F.col("run_id") == run_id) & (F.col("round_id") == round_id))
-        latest = reg.groupBy("kind", "tag").agg(F.max(F.struct("saved_at", "path", "status")).alias("_e"))
-        return latest.select("kind", "tag", "_e.path", "_e.status").collect()
-
-    def load_round(self, run_id: int, round_id: int) -> tuple[CountVectorizerModel, dict[str, LogisticRegressionModel]]:
-        """The round's word-count vectorizer (rebuilt from its saved vocabulary) and trained tag models."""
-        entries = self.entries(run_id, round_id)
-        vocab_paths = [e["path"] for e in entries if e["kind"] == "vocabulary"]
-        if not vocab_paths:
+    def latest_path(self, run_id: int, round_id: int, kind: str) -> str | None:
+        """Where the round's last artefact of a kind lies, if it has one."""
+        found = self.registry().filter((F.col("run_id") == run_id) & (F.col("round_id") == round_id) & (F.col("kind") == kind))
+        return found.agg(F.max_by("path", "saved_at")).first()[0]
+
+    def load_round(self, run_id: int, round_id: int) -> TagModels:
+        """The round's vocabulary and trained tag models, as they were saved. A round without any is an error."""
+        try:
+            path = self.latest_path(run_id, round_id, "tag_models")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            path = None
+        if path is None:
             raise FileNotFoundError(f"no models registered for run {run_id}, round {round_id}")
-        vectorizer = vectorizer_from(self.spark.read.parquet(vocab_paths[0]))
-        models = {e["tag"]: LogisticRegressionModel.load(e["path"])
-                  for e in entries if e["kind"] == "tag_model" and e["status"] == "trained"}
-        return vectorizer, models
+        vectorizer = vectorizer_from(self.spark.read.parquet(f"{path}/vocabulary"))
+        tags = [r["tag"] for r in self.spark.read.parquet(f"{path}/tags").orderBy("block").collect()]
+        return TagModels(vectorizer, tags, LogisticRegressionModel.load(f"{path}/regression") if tags else None)
 
 
 def labelled_texts(labels: DataFrame, comments: DataFrame) -> DataFrame:
@@ -121,18 +131,44 @@ def labelled_texts(labels: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def vectorizer_from(vocab: DataFrame) -> CountVectorizerModel:
-    """Word-count vectorizer whose feature i is the vocabulary word of index i + 1.
+    """Word-count vectorizer whose feature i is the vocabulary word of index i + 1; the last feature is the empty word.
 
+    No text has the empty word. It is added to every row, so that each tag has a constant of its own.
     The vocabulary holds fewer than 100,000 words (a bound of its construction), so its words
     can be handed to the model on the driver.
     """
     words = [r["word"] for r in vocab.orderBy("idx").select("word").collect()]
-    return CountVectorizerModel.from_vocabulary(words or [""], inputCol="tokens", outputCol="features")
+    return CountVectorizerModel.from_vocabulary([*words, ""], inputCol="tokens", outputCol="features")
+
+
+def _with_features(rows: DataFrame, vectorizer: CountVectorizerModel, tags: list[str]) -> DataFrame:
+    """Add `features` to rows of `tokens` and `tag`: the word counts, in the block of the row's tag."""
+    blocks = CountVectorizerModel.from_vocabulary(tags, inputCol="_tag", outputCol="_block")
+    marked = rows.withColumns({"_tag": F.array("tag"), "_words": F.concat("tokens", F.array(F.lit("")))})
+    counted = vectorizer.copy().setInputCol("_words").setOutputCol("_counts").transform(blocks.transform(marked))
+    crossed = Interaction(inputCols=["_block", "_counts"], outputCol="_features").transform(counted)
+    # without the names of all the features, which would travel with every plan
+    return crossed.select(*rows.columns, F.col("_features").alias("features", metadata={}))
+
+
+def _fit(rows: DataFrame, vectorizer: CountVectorizerModel, tags: list[str], params: TrainParams) -> LogisticRegressionModel:
+    """Fit all tags on rows of `tag`, `tokens`, `y`; both classes of a tag weigh the same."""
+    sizes = {r["tag"]: (r["n"], r["p"]) for r in rows.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("p")).collect()}
+    weight = F.create_map(*[F.lit(x) for tag, (n, p) in sizes.items() for x in (tag, n / (2.0 * p))])[F.col("tag")]
+    weight_0 = F.create_map(*[F.lit(x) for tag, (n, p) in sizes.items() for x in (tag, n / (2.0 * (n - p)))])[F.col("tag")]
+    # Each optimizer step is one pass over the training rows; partitions sized to the labelled set keep a small set
+    # from paying for dozens of nearly empty tasks per step.
+    parts = max(1, min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                       math.ceil(sum(n for n, _ in sizes.values()) / params.rows_per_partition)))
+    regression = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=params.max_iter,
+                                    regParam=params.reg_param, family="binomial")
+    weighted = rows.withColumn("w", F.when(F.col("y") == 1.0, weight).otherwise(weight_0)).repartition(parts)
+    return regression.fit(_with_features(weighted, vectorizer, tags))
 
 
 def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore, run_id: int, round_id: int,
                      params: TrainParams = TrainParams()) -> DataFrame:
-    """Fit, evaluate and save one classifier per most frequent tag of a round's labelled set.
+    """Fit, evaluate and save the models of the most frequent tags of a round's labelled set.
 
     Returns ``tag, n_pos, n_neg, status, holdout_auc`` ('skipped' when no hold-out split with both
     classes on both sides was found).
@@ -141,80 +177,68 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
     rows = materialize(labelled_texts(labels, comments))
     chosen = (top_tags(rows.withColumn("_g", F.lit(0)), params.max_tags, ["_g"])
               .orderBy("rank").select("tag", "n_pos").collect())
-    tags = [r["tag"] for r in chosen]
     n_total = rows.count()
-    vocab_path = store.path_for(run_id, round_id, "vocabulary")
-    vocabulary(rows.select("uid", "tokens")).write.mode("overwrite").parquet(vocab_path)
-    vectorizer = vectorizer_from(spark.read.parquet(vocab_path))
-    store.register([{"run_id": run_id, "round_id": round_id, "kind": "vocabulary", "path": vocab_path, "status": "saved"}])
-    if not tags:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-
-    snapshot_path = store.path_for(run_id, round_id, "training_snapshot")
-    # one row per record and tag: tags that differ only in case, or hold dots, make no good column names
-    snapshot = rows.select("uid", "tags", F.inline(F.array(*[
-        F.struct(F.lit(t).alias("tag"), has_tag(F.col("tags"), F.lit(t)).alias("y")) for t in tags])))
-    snapshot.write.mode("overwrite").parquet(snapshot_path)
-    store.register([{"run_id": run_id, "round_id": round_id, "kind": "training_snapshot", "path": snapshot_path,
-                     "status": "saved"}])
-    split, per_tag = train_test_split(rows.select("uid", "tags"), tags, params.seed, params.attempts, params.test_share)
-    split = materialize(split)
-    accepted = {r["tag"]: r["attempt"] for r in per_tag.collect()}
-    # Each optimizer iteration is one pass over the training rows; partitions sized to the labelled
-    # set keep a small set from paying for dozens of nearly empty tasks per iteration.
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                       math.ceil(n_total / params.rows_per_partition)))
-    features = materialize(vectorizer.transform(rows).select("uid", "tags", "features"))
-
-    def fit_one(tag: str) -> dict:
-        n_pos = next(r["n_pos"] for r in chosen if r["tag"] == tag)
-        result = {"run_id": run_id, "round_id": round_id, "kind": "tag_model", "tag": tag,
-                  "n_pos": int(n_pos), "n_neg": int(n_total - n_pos)}
-        if accepted.get(tag) is None:
-            return {**result, "status": "skipped", "path": None, "holdout_auc": None}
-        data = (features.join(split.filter(F.col("tag") == tag).select("uid", "split"), "uid", "inner")
-                .withColumn("y", has_tag(F.col("tags"), F.lit(tag)).cast("double")))
-        train = data.filter(F.col("split") == "train")
-        counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("p")).first()
-        n, p = counts["n"], counts["p"]
-        weight = F.when(F.col("y") == 1.0, F.lit(n / (2.0 * p))).otherwise(F.lit(n / (2.0 * (n - p))))
-        lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=params.max_iter,
-                                regParam=params.reg_param, family="binomial")
-        model = lr.fit(train.withColumn("w", weight).repartition(parts))
-        test = model.transform(data.filter(F.col("split") == "test"))
-        test = test.select(F.lit(tag).alias("tag"), vector_to_array("probability")[1].alias("proba"),
-                           F.col("y").cast("int").alias("y"))
-        auc = roc_auc(test, ["tag"]).first()["auc"]
-        path = store.path_for(run_id, round_id, "tag_model", tag)
-        model.write().overwrite().save(path)
-        return {**result, "status": "trained", "path": path, "holdout_auc": auc}
-
-    with ThreadPoolExecutor(max_workers=max(1, min(params.threads, len(tags)))) as pool:
-        results = list(pool.map(fit_one, tags))
-    store.register(results)
-    skipped = [r for r in results if r["status"] == "skipped"]
-    skipped_path = store.path_for(run_id, round_id, "skipped_tags")
-    spark.createDataFrame([(r["tag"], r["n_pos"], r["n_neg"]) for r in skipped],
-                          "tag string, n_pos long, n_neg long").write.mode("overwrite").parquet(skipped_path)
-    return spark.createDataFrame([(r["tag"], r["n_pos"], r["n_neg"], r["status"], r["holdout_auc"]) for r in results],
-                                 RESULT_SCHEMA)
-
-
-def score_records(records: DataFrame, vectorizer: CountVectorizerModel, models: dict[str, LogisticRegressionModel],
-                  threshold: float = 0.6) -> DataFrame:
+    split, accepted = None, {}
+    if chosen:
+        split, per_tag = train_test_split(rows.select("uid", "tags"), [r["tag"] for r in chosen], params.seed, params.attempts, params.test_share)
+        accepted = {r["tag"]: r["attempt"] for r in per_tag.collect()}
+    trained = sorted(tag for tag, attempt in accepted.items() if attempt is not None)
+
+    path = store.path_for(run_id, round_id, "tag_models")
+    vocabulary(rows.select("uid", "tokens")).write.parquet(f"{path}/vocabulary")
+    spark.createDataFrame(list(enumerate(trained)), "block int, tag string").write.parquet(f"{path}/tags")
+    auc = {}
+    if trained:
+        vectorizer = vectorizer_from(spark.read.parquet(f"{path}/vocabulary"))
+        # one row per record and tag: tags that differ only in case, or hold dots, make no good column names
+        snapshot = split.select("uid", "tag", "split").join(rows, "uid").select(
+            "uid", "tag", "split", "tags", "tokens", has_tag(F.col("tags"), F.col("tag")).cast("double").alias("y"))
+        snapshot.write.parquet(f"{path}/training_snapshot")
+        snapshot = spark.read.parquet(f"{path}/training_snapshot")
+        regression = _fit(snapshot.filter(F.col("split") == "train"), vectorizer, trained, params)
+        regression.save(f"{path}/regression")
+        test = regression.transform(_with_features(snapshot.filter(F.col("split") == "test"), vectorizer, trained))
+        test = test.select("tag", vector_to_array("probability")[1].alias("proba"), F.col("y").cast("int").alias("y"))
+        auc = {r["tag"]: r["auc"] for r in roc_auc(test, ["tag"]).collect()}
+
+    results = [(r["tag"], int(r["n_pos"]), int(n_total - r["n_pos"]), "trained" if r["tag"] in trained else "skipped",
+                auc.get(r["tag"])) for r in chosen]
+    summary = spark.createDataFrame(results, RESULT_SCHEMA)
+    skipped = summary.filter(F.col("status") == "skipped").select("tag", "n_pos", "n_neg")
+    skipped.write.parquet(f"{path}/skipped_tags")
+    saved = {"run_id": run_id, "round_id": round_id, "status": "saved"}
+    store.register([{**saved, "kind": kind, "path": f"{path}/{kind}"} for kind in ("vocabulary", "skipped_tags", *(["training_snapshot"] if trained else []))]
+                   + [{"run_id": run_id, "round_id": round_id, "kind": "tag_model", "tag": tag, "n_pos": n_pos, "n_neg": n_neg, "status": status,
+                       "holdout_auc": own, "path": f"{path}/regression" if status == "trained" else None} for tag, n_pos, n_neg, status, own in results]
+                   + [{**saved, "kind": "tag_models", "path": path}])
+    return summary
+
+
+def score_records(records: DataFrame, models: TagModels, threshold: float = 0.6) -> DataFrame:
     """``uid, tag, proba, label`` for every record and trained tag, in one projection over the records.
 
-    ``records`` has ``uid`` and ``text``; null or blank text scores like an empty text.
+    ``records`` has ``uid`` and ``text``; null or blank text scores like an empty text, and words outside the
+    models' vocabulary count for nothing.
     """
-    df = vectorizer.transform(records.select("uid", tokenize("text").alias("tokens")))
-    names = sorted(models)
-    for i, tag in enumerate(names):
-        m = models[tag].copy()
-        m.setFeaturesCol("features").setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
-        df = m.transform(df)
-    if not names:
+    if not models.tags:
         return records.sparkSession.createDataFrame([], "uid bigint, tag string, proba double, label int")
-    per_tag = F.array(*[F.struct(F.lit(t).alias("tag"), vector_to_array(f"_p{i}")[1].alias("proba"))
-                        for i, t in enumerate(names)])
-    long = df.select("uid", F.inline(per_tag))
-    return long.withColumn("label", (F.col("proba") > F.lit(threshold)).cast("int"))
+    rows = records.select("uid", tokenize("text").alias("tokens"), F.explode(F.array(*map(F.lit, models.tags))).alias("tag"))
+    scored = models.regression.transform(_with_features(rows, models.vectorizer, models.tags))
+    return scored.select("uid", "tag", vector_to_array("probability")[1].alias("proba")).withColumn(
+        "label", (F.col("proba") > F.lit(threshold)).cast("int"))
+
+
+def apply_saved_models(records: DataFrame, store: ModelStore, run_id: int, round_id: int, threshold: float = 0.9,
+                       key_col: str = "uid", text_col: str = "text") -> DataFrame:
+    """Score new records with the models that a round saved: ``uid, tag, text, proba, label`` per record and model.
+
+    Nothing is learned or counted from the records. No row is dropped: null texts score like empty ones. It is an
+    error when the records lack their key or text column, or when the round has no trained model.
+    """
+    require_columns(records, [key_col, text_col])
+    models = store.load_round(run_id, round_id)
+    if not models.tags:
+        raise FileNotFoundError(f"no tag was trained in run {run_id}, round {round_id}")
+    scored = score_records(records.select(F.struct(F.col(key_col).alias("uid"), F.col(text_col).alias("text")).alias("uid"), F.col(text_col).alias("text")),
+                           models, threshold)
+    return scored.select("uid.uid", "tag", "uid.text", "proba", "label")

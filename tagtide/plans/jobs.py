@@ -14,10 +14,11 @@ from tagtide.functions.latest import latest_comments
 from tagtide.operators import embeddings as emb
 from tagtide.operators import agreement, joins, logs, metrics, records, sampling, scores, tags, text
 from tagtide.operators.models import ModelStore, TrainParams, score_records as score_with_models
+from tagtide.operators.models import apply_saved_models as score_new_records
 from tagtide.operators.models import train_tag_models as fit_tag_models
 from tagtide.session import fresh_path
 from tagtide.sources.exchange import canonical_form as to_exchange
-from tagtide.sources.exchange import write_exchange
+from tagtide.sources.exchange import write_exchange, write_formats
 from tagtide.sources.tables import CODED_WIDE_TAGS, Tables, read_required
 
 CUTOFF = 0.6
@@ -47,8 +48,7 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments in exchange form, also written as JSON Lines."""
     df = to_exchange(read_required(spark, data_dir, "comments", ["uid", "text"]))
-    write_exchange(df, fresh_path(spark, "canonical_form"), "json")
-    return df
+    return write_formats(df, fresh_path(spark, "canonical_form"), ("json",))
 
 
 def export_sample_for_coding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,11 +188,7 @@ def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rnd = sc.filter(F.col("run_id") == run).agg(F.max("round_id")).first()[0]
     wide = scores.scores_wide(sc.filter((F.col("run_id") == run) & (F.col("round_id") == rnd)), SCORE_TAGS, CUTOFF)
     df = scores.scored_export(t.comments, wide, SCORE_TAGS)
-    out = fresh_path(spark, "scored_export")
-    (df.withColumn("run_id", F.lit(run)).withColumn("round_id", F.lit(rnd))
-     .write.partitionBy("run_id", "round_id").parquet(f"{out}/table"))
-    write_exchange(df, f"{out}/exchange", "json")
-    return df
+    return write_formats(df, fresh_path(spark, "scored_export"), ("json",), {"run_id": run, "round_id": rnd})
 
 
 def predicted_positives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,10 +235,7 @@ def holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per run, round and tag, written as a Parquet table and as CSV with a header."""
     df = metrics.round_metrics(_eval_rows(Tables(spark, data_dir)), CUTOFF)
-    out = fresh_path(spark, "round_metrics")
-    df.write.parquet(f"{out}/table")
-    df.write.option("header", True).csv(f"{out}/csv")
-    return spark.read.parquet(f"{out}/table")
+    return write_formats(df, fresh_path(spark, "round_metrics"), ("csv",))
 
 
 def metrics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,31 +454,39 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-def train_tag_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-tag classifiers for the last round of the smallest run, saved with vocabulary and skipped tags."""
+def _last_labelled_round(t: Tables) -> tuple[int, int]:
+    run = joins.smallest_run(t.round_labels)
+    return run, joins.last_round(t.round_labels, run)
+
+
+def train_tag_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Classifiers for the last round of the smallest run, saved with vocabulary and skipped tags in ``models_dir``
+    or a new folder."""
     t = Tables(spark, data_dir)
-    labels = t.round_labels
-    run = joins.smallest_run(labels)
-    rnd = joins.last_round(labels, run)
-    store = ModelStore(spark, fresh_path(spark, "models"))
-    one = labels.filter((F.col("run_id") == run) & (F.col("round_id") == rnd))
+    run, rnd = _last_labelled_round(t)
+    store = ModelStore(spark, models_dir or fresh_path(spark, "models"))
+    one = t.round_labels.filter((F.col("run_id") == run) & (F.col("round_id") == rnd))
     return fit_tag_models(one, t.comments, store, run, rnd, TrainParams())
 
 
-def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the last round's models, reload them from the registry and score every current record;
-    the scored table is written partitioned by run and round."""
+def score_records(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Score every current record with the last round's models; they are trained first unless ``models_dir`` has them.
+
+    The scored table is written partitioned by run and round.
+    """
     t = Tables(spark, data_dir)
-    labels = t.round_labels
-    run = joins.smallest_run(labels)
-    rnd = joins.last_round(labels, run)
-    store = ModelStore(spark, fresh_path(spark, "models"))
-    one = labels.filter((F.col("run_id") == run) & (F.col("round_id") == rnd))
-    fit_tag_models(one, t.comments, store, run, rnd, TrainParams())
-    vectorizer, models = store.load_round(run, rnd)
+    run, rnd = _last_labelled_round(t)
+    if models_dir is None:
+        train_tag_models(spark, data_dir, models_dir := fresh_path(spark, "models"))
     recs = latest_comments(t.comments).select("uid", "text")
-    scored = score_with_models(recs, vectorizer, models, CUTOFF)
-    out = fresh_path(spark, "scored")
-    (scored.withColumn("run_id", F.lit(run)).withColumn("round_id", F.lit(rnd))
-     .write.partitionBy("run_id", "round_id").parquet(out))
-    return spark.read.parquet(out).select("uid", "tag", "proba", "label")
+    scored = score_with_models(recs, ModelStore(spark, models_dir).load_round(run, rnd), CUTOFF)
+    return write_formats(scored, fresh_path(spark, "scored"), (), {"run_id": run, "round_id": rnd})
+
+
+def apply_saved_models(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Score the texts of the coded sheet with models that an earlier call saved in ``models_dir``, without training;
+    written as CSV and as JSON."""
+    t = Tables(spark, data_dir)
+    sheet = read_required(spark, data_dir, "coded_wide", ["comment_key", "text"]).select(F.col("comment_key").alias("uid"), "text")
+    scored = score_new_records(sheet, ModelStore(spark, models_dir), *_last_labelled_round(t))
+    return write_formats(scored, fresh_path(spark, "apply_saved_models"), ("csv", "json"))

@@ -42,12 +42,13 @@ def canonical_form(df: DataFrame, uid: str = "uid", text: str = "text", tags: st
                      tag_col.cast("string").alias("Tags"))
 
 
-def write_exchange(df: DataFrame, path: str, fmt: str = "json") -> None:
+def write_exchange(df: DataFrame, path: str, fmt: str = "json", mode: str = "errorifexists") -> None:
     """Write records in exchange form as JSON Lines (null fields kept) or CSV with a header.
 
-    CSV keeps leading and trailing blanks of every field (Spark's writer trims them by default).
+    CSV keeps leading and trailing blanks of every field (Spark's writer trims them by default). With ``mode``
+    "ignore" files that are there already stay as they are.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode(mode)
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     elif fmt == "csv":
@@ -59,6 +60,19 @@ def write_exchange(df: DataFrame, path: str, fmt: str = "json") -> None:
         raise ValueError(f"unknown exchange format {fmt!r}")
 
 
+def write_formats(df: DataFrame, folder: str, formats: tuple[str, ...] = ("json",), partition_by: dict[str, object] | None = None) -> DataFrame:
+    """Compute a result once: write it as the Parquet table ``<folder>/table``, then each format from there.
+
+    ``partition_by`` holds constant columns that name the table's partition. Returns the written rows.
+    """
+    constants = partition_by or {}
+    df.withColumns({k: F.lit(v) for k, v in constants.items()}).write.partitionBy(*constants).parquet(f"{folder}/table")
+    written = df.sparkSession.read.parquet(f"{folder}/table").select(*df.columns)
+    for fmt in formats:
+        write_exchange(written, f"{folder}/{fmt}", fmt)
+    return written
+
+
 def read_exchange(spark: SparkSession, path: str, multiline: bool = False,
                   schema: T.StructType = EXCHANGE_SCHEMA, required: tuple[str, ...] = ()) -> DataFrame:
     """Read exchange records from JSON Lines, or from JSON array files with ``multiline=True``.

@@ -8,12 +8,11 @@ has been read each table equals its batch counterpart, whatever the arrival orde
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import normalize_tags, parse_tags
+from tagtide.operators.models import TagModels
 from tagtide.operators.models import score_records as score_batch
 from tagtide.sources.tables import CODED_ANSWERS, COMMENTS
 from tagtide.streaming import upsert
@@ -27,7 +26,7 @@ def comments_ingest(spark: SparkSession, source: str, table: str, checkpoint: st
     agg = rows.groupBy("uid").agg(F.max(F.struct("received_at", "text", "tags", "survey_id")).alias("_r"),
                                   F.count(F.lit(1)).alias("n_rows"))
     out = agg.select("uid", "_r.text", "_r.tags", "_r.survey_id", "_r.received_at", F.col("n_rows").cast("bigint"))
-    return upsert.run_upsert(out, table, checkpoint, available_now=available_now)
+    return upsert.run_upsert(out, table, checkpoint, ["uid"], available_now=available_now)
 
 
 def latest_answers(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
@@ -39,7 +38,7 @@ def latest_answers(spark: SparkSession, source: str, table: str, checkpoint: str
                                   F.count(F.lit(1)).alias("n_answers"))
     out = agg.select("uid", normalize_tags(F.col("_r.tags")).alias("tags"), "_r.coder_id", "_r.coded_at",
                      F.col("n_answers").cast("bigint"))
-    return upsert.run_upsert(out, table, checkpoint, available_now=available_now)
+    return upsert.run_upsert(out, table, checkpoint, ["uid"], available_now=available_now)
 
 
 def tag_counts(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
@@ -56,7 +55,7 @@ def tag_counts(spark: SparkSession, source: str, table: str, checkpoint: str, gl
         F.transform(parse_tags("tags"), lambda t: F.struct(F.lit("tag").alias("kind"), t.alias("tag"))))).alias("_m"))
     pairs = marks.select("uid", "_m.kind", "_m.tag").dropDuplicates(["uid", "kind", "tag"])
     counts = pairs.groupBy("kind", "tag").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    return upsert.run_upsert(counts, table, checkpoint, available_now=available_now)
+    return upsert.run_upsert(counts, table, checkpoint, ["kind", "tag"], available_now=available_now)
 
 
 def tag_summary_view(spark: SparkSession, table: str) -> DataFrame:
@@ -68,8 +67,7 @@ def tag_summary_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 vectorizer: CountVectorizerModel, models: dict[str, LogisticRegressionModel],
-                 threshold: float = 0.6, glob: str | None = None, available_now: bool = True):
+                 models: TagModels, threshold: float = 0.6, glob: str | None = None, available_now: bool = True):
     """Score arriving comments with a round's models; each changed uid is re-scored from its current row."""
     upsert.use_rocksdb_state(spark)
     rows = upsert.read_stream(spark, source, COMMENTS, glob)
@@ -77,6 +75,6 @@ def score_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     current = current.select("uid", F.col("_r.text").alias("text"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return score_batch(batch, vectorizer, models, threshold)
+        return score_batch(batch, models, threshold)
 
-    return upsert.run_upsert(current, table, checkpoint, transform=score, available_now=available_now)
+    return upsert.run_upsert(current, table, checkpoint, ["uid", "tag"], transform=score, available_now=available_now)

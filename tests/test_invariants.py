@@ -125,12 +125,12 @@ def test_models_train_save_reload_and_score(spark, sf001):
         assert r["n_pos"] + r["n_neg"] == labels.select("uid").distinct().count()
         if r["status"] == "trained":
             assert 0.0 <= r["holdout_auc"] <= 1.0
-    vec, models = store.load_round(1, 3)
-    assert set(models) == {r["tag"] for r in summary if r["status"] == "trained"}
+    models = store.load_round(1, 3)
+    assert set(models.tags) == {r["tag"] for r in summary if r["status"] == "trained"}
     recs = spark.createDataFrame([(1, "great taste!"), (2, None), (3, "   ")], "uid long, text string")
-    a = score_records(recs, vec, models).collect()
-    b = score_records(recs, vec, models).collect()
-    assert len(a) == 3 * len(models)
+    a = score_records(recs, models).collect()
+    b = score_records(recs, models).collect()
+    assert len(a) == 3 * len(models.tags)
     assert sorted(a) == sorted(b)
     for r in a:
         assert 0.0 <= r["proba"] <= 1.0 and r["label"] == int(r["proba"] > 0.6)

@@ -73,7 +73,7 @@ def test_import_labels_replaces_only_its_round(spark, sf001):
     t = Tables(spark, sf001)
     tables = RunTables(spark, _scratch())
     base = t.round_labels.select("uid", F.coalesce("tags", F.lit("")).alias("tags"), "run_id", "round_id")
-    tables.write_round("labels", base.dropDuplicates(["run_id", "round_id", "uid"]))
+    tables.write("labels", base.dropDuplicates(["run_id", "round_id", "uid"]))
     sample = spark.createDataFrame([(-1, "taste"), (-2, None)], "uid long, tags string")
     r4 = import_labels(tables, 1, sample)
     assert r4.count() == base.filter("round_id = 3").count() + 2
