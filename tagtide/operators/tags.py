@@ -112,3 +112,22 @@ def indicators_to_records(sheet: DataFrame, key: str, text: str, tag_columns: li
     """Wide 0/1 coded sheet -> records ``UID, Text, Tags`` with the nonzero column names joined by ', '."""
     return sheet.select(F.col(key).alias("UID"), F.col(text).alias("Text"),
                         indicators_to_tags(tag_columns).alias("Tags"))
+
+
+def tag_spellings(answers: DataFrame, key: str = "uid", tags: str = "tags") -> DataFrame:
+    """``folded, tag, n, chosen`` for every spelling in use: the one that most keys carry stands for all that differ in
+    case alone, ties by the smallest."""
+    counts = tag_long(answers, key, tags).groupBy("tag").agg(F.count(F.lit(1)).alias("n")).withColumn("folded", F.lower("tag"))
+    best = counts.groupBy("folded").agg(F.max("n").alias("n")).join(counts, ["folded", "n"]).groupBy("folded").agg(F.min("tag").alias("chosen"))
+    return counts.join(best, "folded").select("folded", "tag", "n", "chosen")
+
+
+def unify_tag_spelling(answers: DataFrame, spellings: DataFrame, key: str = "uid", tags: str = "tags") -> DataFrame:
+    """``key, tags, changed``: every tag in its chosen spelling, repeats dropped, in the order of first occurrence.
+
+    ``answers`` has one row per key; keys without tags keep an empty string.
+    """
+    used = answers.select(key, F.posexplode(parse_tags(tags)).alias("pos", "tag")).join(spellings.select("tag", "chosen"), "tag")
+    again = used.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "chosen"))).alias("_t"), F.max(F.col("tag") != F.col("chosen")).alias("changed"))
+    return answers.select(key).join(again, key, "left").select(
+        key, F.coalesce(join_tags(F.array_distinct(F.col("_t.chosen"))), F.lit("")).alias("tags"), F.coalesce("changed", F.lit(False)).alias("changed"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.latest import latest_comments
+from tagtide.functions.latest import latest_answers, latest_comments
 from tagtide.operators import embeddings as emb
-from tagtide.operators import agreement, joins, logs, metrics, records, sampling, scores, tags, text
+from tagtide.operators import agreement, delivery, joins, keywords, logs, metrics, records, sampling, scores, tags, text
 from tagtide.operators.models import ModelStore, TrainParams, score_records as score_with_models
 from tagtide.operators.models import apply_saved_models as score_new_records
 from tagtide.operators.models import train_tag_models as fit_tag_models
-from tagtide.session import fresh_path
+from tagtide.session import fresh_path, materialize
 from tagtide.sources.exchange import canonical_form as to_exchange
 from tagtide.sources.exchange import write_exchange, write_formats
 from tagtide.sources.tables import CODED_WIDE_TAGS, Tables, read_required
@@ -451,6 +451,59 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_drift(Tables(spark, data_dir).round_scores, CUTOFF)
 
 
+# ---------------------------------------------------------------- delivery
+
+
+def _last_scores(t: Tables) -> DataFrame:
+    """Scores of the last round of the smallest scored run."""
+    run = joins.smallest_run(t.round_scores)
+    return t.round_scores.filter((F.col("run_id") == run) & (F.col("round_id") == joins.last_round(t.round_scores, run)))
+
+
+def final_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment with its coders', own or predicted tags, written in exchange form."""
+    t = Tables(spark, data_dir)
+    final = delivery.exchange_with_source(delivery.final_tags(t.comments, t.coded_answers, _last_scores(t), CUTOFF))
+    return write_formats(final, fresh_path(spark, "final_tags"))
+
+
+def survey_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each tag per survey and month."""
+    t = Tables(spark, data_dir)
+    return delivery.survey_tag_report(delivery.final_tags(t.comments, t.coded_answers, _last_scores(t), CUTOFF))
+
+
+def estimate_tag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each tag is among the comments scored last, corrected by those that coders have checked."""
+    t = Tables(spark, data_dir)
+    scored = _last_scores(t)
+    labels = t.round_labels.join(scored.select("run_id", "round_id").distinct(), ["run_id", "round_id"], "left_semi")
+    return delivery.estimate_tag_shares(scored, labels, t.coded_answers, CUTOFF)
+
+
+def unify_tag_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling for each tag of the coders' answers; the list of spellings is written beside it."""
+    answers = materialize(latest_answers(Tables(spark, data_dir).coded_answers).select("uid", "tags"))
+    spellings = write_formats(tags.tag_spellings(answers), fresh_path(spark, "tag_spellings"), ("csv",))
+    return tags.unify_tag_spelling(answers, spellings)
+
+
+def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that mark each tag of the coders' answers most."""
+    t = Tables(spark, data_dir)
+    return keywords.tag_keywords(t.comments, t.coded_answers)
+
+
+def audit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that a model of the other records contradicts; their comments are written out for a second coding."""
+    t = Tables(spark, data_dir)
+    audited = write_formats(keywords.audit_codes(t.comments, t.coded_answers), out := fresh_path(spark, "audit_codes"), ())
+    again = latest_comments(t.comments).select("uid", "text").join(audited.filter("suspect").select("uid"), "uid", "left_semi")
+    answers = latest_answers(t.coded_answers).select("uid", "tags")
+    write_exchange(to_exchange(again.join(answers, "uid")), f"{out}/second_coding")
+    return audited
+
+
 # ---------------------------------------------------------------- models
 
 
