@@ -167,6 +167,17 @@ def test_passages_that_adjoin_in_one_text_only_are_all_reported():
         (70 * i, 70 * i + 70, 110 * (3 - i), 1.0) for i in range(4)]
 
 
+def test_long_texts_with_many_passages_are_compared_in_time_with_their_length():
+    rng, took = random.Random(11), []
+    for n in (300, 1200):
+        lines, between = [invented_text(rng, 60) for _ in range(n)], [invented_text(rng, 30) for _ in range(n)]
+        start = time.process_time()
+        found = passages.shared_passages(" ".join(lines), " ".join(x for pair in zip(lines, between) for x in pair))
+        took.append(time.process_time() - start)
+        assert [(p["start"], p["end"], p["other_start"]) for p in found] == [(60 * i, 60 * i + 60, 90 * i) for i in range(n)]
+    assert took[1] < 8 * took[0] + 1
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_tree():
     hashes = np.random.default_rng(0).permutation(400).astype(np.uint64)
     want = set()
