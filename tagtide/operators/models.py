@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tagtide.functions.latest import current_texts_of
 from tagtide.functions.tags import has_tag
-from tagtide.functions.text import tokenize
+from tagtide.functions.text import split_sentences, tokenize
 from tagtide.operators.metrics import roc_auc
 from tagtide.operators.sampling import train_test_split
 from tagtide.operators.tags import top_tags
@@ -166,6 +166,19 @@ def _fit(rows: DataFrame, vectorizer: CountVectorizerModel, tags: list[str], par
     return regression.fit(_with_features(weighted, vectorizer, tags))
 
 
+def fit_and_save(texts: DataFrame, examples: DataFrame, tags: list[str], path: str, params: TrainParams) -> TagModels:
+    """Fit the tags on ``examples`` (``tag, tokens, y``) over the words of ``texts``, and save everything under ``path``."""
+    spark = texts.sparkSession
+    vocabulary(texts.select("uid", "tokens")).write.parquet(f"{path}/vocabulary")
+    spark.createDataFrame(list(enumerate(tags)), "block int, tag string").write.parquet(f"{path}/tags")
+    vectorizer = vectorizer_from(spark.read.parquet(f"{path}/vocabulary"))
+    if not tags:
+        return TagModels(vectorizer, tags, None)
+    regression = _fit(examples, vectorizer, tags, params)
+    regression.save(f"{path}/regression")
+    return TagModels(vectorizer, tags, regression)
+
+
 def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore, run_id: int, round_id: int,
                      params: TrainParams = TrainParams()) -> DataFrame:
     """Fit, evaluate and save the models of the most frequent tags of a round's labelled set.
@@ -185,19 +198,16 @@ def train_tag_models(labels: DataFrame, comments: DataFrame, store: ModelStore,
     trained = sorted(tag for tag, attempt in accepted.items() if attempt is not None)
 
     path = store.path_for(run_id, round_id, "tag_models")
-    vocabulary(rows.select("uid", "tokens")).write.parquet(f"{path}/vocabulary")
-    spark.createDataFrame(list(enumerate(trained)), "block int, tag string").write.parquet(f"{path}/tags")
-    auc = {}
+    examples, auc = None, {}
     if trained:
-        vectorizer = vectorizer_from(spark.read.parquet(f"{path}/vocabulary"))
         # one row per record and tag: tags that differ only in case, or hold dots, make no good column names
         snapshot = split.select("uid", "tag", "split").join(rows, "uid").select(
             "uid", "tag", "split", "tags", "tokens", has_tag(F.col("tags"), F.col("tag")).cast("double").alias("y"))
         snapshot.write.parquet(f"{path}/training_snapshot")
-        snapshot = spark.read.parquet(f"{path}/training_snapshot")
-        regression = _fit(snapshot.filter(F.col("split") == "train"), vectorizer, trained, params)
-        regression.save(f"{path}/regression")
-        test = regression.transform(_with_features(snapshot.filter(F.col("split") == "test"), vectorizer, trained))
+        examples = spark.read.parquet(f"{path}/training_snapshot")
+    models = fit_and_save(rows, examples and examples.filter(F.col("split") == "train"), trained, path, params)
+    if trained:
+        test = models.regression.transform(_with_features(examples.filter(F.col("split") == "test"), models.vectorizer, trained))
         test = test.select("tag", vector_to_array("probability")[1].alias("proba"), F.col("y").cast("int").alias("y"))
         auc = {r["tag"]: r["auc"] for r in roc_auc(test, ["tag"]).collect()}
 
@@ -242,3 +252,18 @@ def apply_saved_models(records: DataFrame, store: ModelStore, run_id: int, round
     scored = score_records(records.select(F.struct(F.col(key_col).alias("uid"), F.col(text_col).alias("text")).alias("uid"), F.col(text_col).alias("text")),
                            models, threshold)
     return scored.select("uid.uid", "tag", "uid.text", "proba", "label")
+
+
+def tag_evidence(records: DataFrame, models: TagModels, threshold: float = 0.6) -> DataFrame:
+    """The sentence that speaks most for each tag a record gets: ``uid, tag, proba, n_sentences, pos, sentence, sentence_proba``.
+
+    Sentences are scored like texts of their own; of equal ones the first counts. Records without sentences give no rows.
+    """
+    whole = materialize(score_records(records, models, threshold).filter("label = 1").select("uid", "tag", "proba"))
+    tagged = records.join(whole.select("uid").distinct(), "uid", "left_semi")
+    parts = tagged.select("uid", F.posexplode(split_sentences("text")).alias("pos", "sentence"))
+    scored = score_records(parts.select(F.struct("uid", "pos", "sentence").alias("uid"), F.col("sentence").alias("text")), models)
+    best = scored.select("uid.*", "tag", F.col("proba").alias("own")).groupBy("uid", "tag").agg(
+        F.count(F.lit(1)).cast("int").alias("n_sentences"), F.max(F.struct("own", -F.col("pos"), "pos", "sentence")).alias("best"))
+    return whole.join(best, ["uid", "tag"]).select("uid", "tag", "proba", "n_sentences", "best.pos", "best.sentence",
+                                                   F.col("best.own").alias("sentence_proba"))

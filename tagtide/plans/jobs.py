@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.latest import latest_answers, latest_comments
 from tagtide.operators import embeddings as emb
-from tagtide.operators import agreement, delivery, joins, keywords, logs, metrics, records, sampling, scores, tags, text
+from tagtide.operators import agreement, delivery, joins, keywords, logs, metrics, records, sampling, scores, tags, text, themes
 from tagtide.operators.models import ModelStore, TrainParams, score_records as score_with_models
 from tagtide.operators.models import apply_saved_models as score_new_records
+from tagtide.operators.models import tag_evidence as sentences_for_tags
 from tagtide.operators.models import train_tag_models as fit_tag_models
+from tagtide.plans import corpus
 from tagtide.session import fresh_path, materialize
 from tagtide.sources.exchange import canonical_form as to_exchange
 from tagtide.sources.exchange import write_exchange, write_formats
@@ -543,3 +545,32 @@ def apply_saved_models(spark: SparkSession, data_dir: str, models_dir: str) -> D
     sheet = read_required(spark, data_dir, "coded_wide", ["comment_key", "text"]).select(F.col("comment_key").alias("uid"), "text")
     scored = score_new_records(sheet, ModelStore(spark, models_dir), *_last_labelled_round(t))
     return write_formats(scored, fresh_path(spark, "apply_saved_models"), ("csv", "json"))
+
+
+def tag_evidence(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """For each tag that the last round's models give a comment, the sentence that speaks most for it. The models are
+    trained first unless ``models_dir`` has them."""
+    t = Tables(spark, data_dir)
+    if models_dir is None:
+        train_tag_models(spark, data_dir, models_dir := fresh_path(spark, "models"))
+    models = ModelStore(spark, models_dir).load_round(*_last_labelled_round(t))
+    return sentences_for_tags(latest_comments(t.comments).select("uid", "text"), models, CUTOFF)
+
+
+def benchmark_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag models tried on questions and on news headlines: trained on one half of each corpus, measured on the other."""
+    t, folder = Tables(spark, data_dir), fresh_path(spark, "benchmark_corpora")
+    corpora = {"questions": records.question_records(t.questions, t.question_tags), "headlines": records.headline_records(t.headlines, 0)}
+    found = [corpus.benchmark_corpus(rows, f"{folder}/{name}").select(F.lit(name).alias("corpus"), "*") for name, rows in corpora.items()]
+    return found[0].union(found[1])
+
+
+def draft_code_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten themes of the comments without tags; their words and typical comments are written for the coders."""
+    comments, out = Tables(spark, data_dir).comments, fresh_path(spark, "draft_code_frame")
+    found, words = themes.draft_code_frame(comments)
+    write_exchange(words, f"{out}/words", "csv")
+    found = write_formats(found, out, ())
+    typical = themes.typical_records(found).join(latest_comments(comments).select("uid", "text"), "uid")
+    write_exchange(typical.select("theme", "rank", "uid", "weight", "text"), f"{out}/typical", "csv")
+    return found
