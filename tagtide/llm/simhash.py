@@ -185,10 +185,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     tells which document they repeat.
     """
     rows = _grouped(docs.filter(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
-    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "copy")).alias("first")).select(
-        "first.doc_id", "first.copy")
-    is_first = (docs[id_col] == first["doc_id"]) & (F.xxhash64(docs[text_col]) == first["copy"])
-    return docs.join(first, is_first, "left_semi").dropDuplicates([id_col, text_col]).union(docs.filter(F.col(id_col).isNull()))
+    first = materialize(rows.groupBy("component", "doc_id", "copy").agg(F.count(F.lit(1)).alias("n"))
+                        .groupBy("component").agg(F.min(F.struct("doc_id", "copy", "n")).alias("first")).select("first.*"))
+
+    def rows_of(named: DataFrame) -> DataFrame:
+        return docs.join(named, (docs[id_col] == named["doc_id"]) & (F.xxhash64(docs[text_col]) == named["copy"]), "left_semi")
+
+    repeated = rows_of(first.filter("n > 1")).dropDuplicates([id_col, text_col])  # only they need a search for equal rows
+    return rows_of(first.filter("n = 1")).union(repeated).union(docs.filter(F.col(id_col).isNull()))
 
 
 def near_duplicates_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
