@@ -126,6 +126,16 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(some[row])], names=["key", "print"])
 
 
+def shared_buckets(prints: DataFrame) -> DataFrame:
+    """(key, print, pivot) of each bucket that several distinct fingerprints share; pivot is the smallest of them."""
+    # few bytes become many keys: without a fixed number, adaptive execution would make them in a few tasks
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.select("print").repartition(parts, "print").mapInArrow(_keys, "key bigint, print bigint")
+    shared = keys.groupBy("key").agg(F.min("print").alias("pivot"), F.max("print").alias("last")).filter("pivot <> last").drop("last")
+    # for the same reason the planner takes the keys for a small table, and would copy all of them to every task
+    return keys.join(shared.hint("merge"), "key").distinct()
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Components (id, component) of distinct fingerprints in column `print` that link at `max_bits` bits or fewer.
 
@@ -135,22 +145,18 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"at most {MAX_BITS} bits can be searched for")
-    # few bytes become many keys: without a fixed number, adaptive execution would make them in a few tasks
-    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = prints.select("print").repartition(parts, "print").mapInArrow(_keys, "key bigint, print bigint")
-    shared = keys.groupBy("key").agg(F.min("print").alias("pivot"), F.max("print").alias("last")).filter("pivot <> last").drop("last")
-    buckets = materialize(keys.join(shared, "key").distinct())
+    buckets = materialize(shared_buckets(prints))
 
     def near(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
     stars = connected_components(buckets.filter(near("print", "pivot")).select(F.col("print").alias("a"), F.col("pivot").alias("b")))
     stars = materialize(stars)
-    placed = (buckets.drop("pivot").join(stars, buckets["print"] == stars["id"], "left")
+    placed = (buckets.drop("pivot").join(stars.hint("merge"), buckets["print"] == stars["id"], "left")
               .select("key", "print", F.coalesce("component", "print").alias("component")))
     one = placed.select("key", F.col("print").alias("p"), F.col("component").alias("a"))
     other = placed.select("key", F.col("print").alias("q"), F.col("component").alias("b"))
-    across = one.join(other, "key").filter((F.col("a") < F.col("b")) & near("p", "q")).select("a", "b").distinct()
+    across = one.join(other.hint("merge"), "key").filter((F.col("a") < F.col("b")) & near("p", "q")).select("a", "b").distinct()
     return connected_components(stars.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
 
 

@@ -130,6 +130,13 @@ def test_fingerprints_within_four_bits_share_a_key():
     assert all(a & b for a, b in zip(*keys))
 
 
+def test_fingerprint_keys_are_not_copied_to_every_task(spark):
+    small = fresh_path(spark, "test")  # a few bytes, of which each becomes many keys
+    spark.range(50).select(F.xxhash64("id").alias("print")).write.parquet(small)
+    plan = simhash.shared_buckets(spark.read.parquet(small))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_are_found_and_others_are_not(spark):
     rng = random.Random(4)
     passage = invented_text(rng, 60)
