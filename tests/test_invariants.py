@@ -255,6 +255,15 @@ def test_plans_use_the_intended_operators(spark, sf001):
         assert "BatchEvalPython" not in plan(p) and "ArrowEvalPython" not in plan(p)
 
 
+def test_mean_vectors_hold_one_vector_per_key(spark):
+    tokens = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["x"]), (3, [])], "uid bigint, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<float>")
+    means = emb.mean_vectors(tokens, vectors, ["uid"])
+    assert {r["uid"]: (r["n_found"], r["vector"]) for r in means.collect()} == {1: (3, [2.0, 2.0]), 2: (0, None), 3: (0, None)}
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan  # they would sort the vector of every word
+
+
 def test_scan_prunes_columns(spark, sf001):
     p = jobs.scored_positives(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<run_id:bigint,round_id:int,tag:string,proba:double>" in p
