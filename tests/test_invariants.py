@@ -14,7 +14,7 @@ from tagtide.functions.ordinal import position_within
 from tagtide.functions.tags import parse_tags
 from tagtide.functions.text import FILTER_CHARS, tokenize
 from tagtide.operators import embeddings as emb
-from tagtide.operators import joins, logs, metrics, sampling, scores
+from tagtide.operators import joins, logs, metrics, sampling, scores, text
 from tagtide.operators.models import ModelStore, TrainParams, score_records, train_tag_models
 from tagtide.plans import jobs
 from tagtide.sources.exchange import RecordSchemaError, canonical_form
@@ -264,6 +264,13 @@ def test_mean_vectors_hold_one_vector_per_key(spark):
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan  # they would sort the vector of every word
 
 
+def test_word_counts_hold_one_entry_per_word(spark):
+    tokens = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a"]), (3, [])], "uid bigint, tokens array<string>")
+    counts = text.word_counts(tokens)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", 3, 2), ("b", 1, 1)]
+    assert "keys=[uid" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scan_prunes_columns(spark, sf001):
     p = jobs.scored_positives(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<run_id:bigint,round_id:int,tag:string,proba:double>" in p
