@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.models import vectorizer_from
+from tagtide.operators.models import vectorizer_from, words_of
 from tagtide.operators.sampling import untagged_candidates
 from tagtide.operators.text import tokens_per_record, vocabulary
 from tagtide.session import materialize
@@ -28,7 +28,7 @@ def find_themes(tokens: DataFrame, k: int = 10, steps: int = 40, seed: int = 7)
     empty = tokens.sparkSession.createDataFrame([], "theme int, rank int, word string, share double")
     if not n:
         return tokens.select("uid", F.lit(0).alias("theme"), F.lit(0.0).alias("weight")), empty
-    vectorizer = vectorizer_from(words)
+    vectorizer = vectorizer_from(words_of(words))
     counted = vectorizer.transform(tokens)
     model = LDA(k=k, maxIter=steps, seed=seed, optimizer="online", subsamplingRate=min(1.0, STEP_ROWS / n), learningOffset=10.0,
                 featuresCol=vectorizer.getOutputCol()).fit(counted)

@@ -15,8 +15,9 @@ from tagtide.functions.tags import parse_tags
 from tagtide.functions.text import FILTER_CHARS, tokenize
 from tagtide.operators import embeddings as emb
 from tagtide.operators import joins, logs, metrics, sampling, scores, text
-from tagtide.operators.models import ModelStore, TrainParams, score_records, train_tag_models
+from tagtide.operators.models import ModelStore, TrainParams, fit_and_save, score_records, train_tag_models
 from tagtide.plans import jobs
+from tagtide.session import fresh_path
 from tagtide.sources.exchange import RecordSchemaError, canonical_form
 from tagtide.sources.tables import Tables
 
@@ -325,3 +326,21 @@ def test_log_reports_survive_oversized_numbers(spark):
     costs = {r["round_id"]: r for r in logs.round_costs(log).collect()}
     assert costs[2]["scored"] is None and costs[2]["seconds"] == 15 and costs[2]["n_lines"] == 3
     assert costs[2]["tags_trained"] == 0 and costs[None]["tags_skipped"] == 1
+
+
+def test_scores_sum_the_weights_of_words_once_for_all_tags(spark):
+    """Repeated rows stay, null texts score like empty ones, and no record is copied for each tag to count its words."""
+    texts = [(i, "good price" if i % 2 else "bad taste") for i in range(8)]
+    train = spark.createDataFrame(texts, "uid long, text string").select("uid", tokenize("text").alias("tokens"))
+    codes = F.array(*[F.struct(F.lit(tag).alias("tag"), F.array_contains("tokens", F.lit(tag)).cast("double").alias("y")) for tag in ("price", "taste")])
+    models = fit_and_save(train, train.select("tokens", codes.alias("codes")), ["price", "taste"], fresh_path(spark, "models"), TrainParams())
+    records = [(1, "Price, price bad"), (2, None), (2, ""), (3, "unheard of"), (4, "taste"), (4, "taste"), (None, "good")]
+    scored = score_records(spark.createDataFrame(records, "uid long, text string"), models)
+    weights = models.regression.coefficients.toArray().reshape(2, -1)
+    expected = []
+    for uid, text in records:
+        for tag, own in zip(models.tags, weights):
+            known = [own[models.words.index(w)] for w in (text or "").lower().split() if w in models.words]
+            expected.append((str(uid), tag, round(1 / (1 + math.exp(-(sum(known) + own[-1] + models.regression.intercept))), 9)))
+    assert sorted((str(r["uid"]), r["tag"], round(r["proba"], 9)) for r in scored.collect()) == sorted(expected)
+    assert "UDF" not in scored._jdf.queryExecution().executedPlan().toString()
