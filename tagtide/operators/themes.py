@@ -30,8 +30,10 @@ def find_themes(tokens: DataFrame, k: int = 10, steps: int = 40, seed: int = 7)
         return tokens.select("uid", F.lit(0).alias("theme"), F.lit(0.0).alias("weight")), empty
     vectorizer = vectorizer_from(words_of(words))
     counted = vectorizer.transform(tokens)
+    vectors = counted.select(vectorizer.getOutputCol()).persist()  # each step reads them, and would count all words anew
     model = LDA(k=k, maxIter=steps, seed=seed, optimizer="online", subsamplingRate=min(1.0, STEP_ROWS / n), learningOffset=10.0,
-                featuresCol=vectorizer.getOutputCol()).fit(counted)
+                featuresCol=vectorizer.getOutputCol()).fit(vectors)
+    vectors.unpersist()
     shares = vector_to_array("topicDistribution")
     themes = model.transform(counted).select("uid", shares.alias("s")).select(
         "uid", (F.array_position("s", F.array_max("s")) - 1).cast("int").alias("theme"), F.array_max("s").alias("weight"))

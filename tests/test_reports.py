@@ -93,3 +93,11 @@ def test_themes_part_records_by_their_words(spark):
     first = sum(got[i][0] == i % 2 for i in range(1000))
     assert max(first, 1000 - first) >= 900
     assert {len({r["word"][0] for r in words.collect() if r["theme"] == theme}) for theme in (0, 1)} == {1}
+
+
+def test_themes_count_the_words_once_for_all_steps(spark, monkeypatch):
+    kept, fit = [], themes.LDA.fit
+    monkeypatch.setattr(themes.LDA, "fit", lambda self, rows: kept.append(rows.storageLevel.useMemory) or fit(self, rows))
+    records = spark.createDataFrame([(i, ["red", "green"] if i % 2 else ["salt", "sugar"]) for i in range(20)], "uid long, tokens array<string>")
+    assert themes.find_themes(records, k=2, steps=3)[0].count() == 20
+    assert kept == [True]
