@@ -51,6 +51,22 @@ def tag_keywords(comments: DataFrame, coded: DataFrame, k: int = 20) -> DataFram
         "tag", "word", "rank", "n_tag", "n_word", "n_both", "score")
 
 
+def _odds(records: DataFrame, words: DataFrame, tag_list: Column, total: int) -> DataFrame:
+    """``uid, tag, y, odds``: the log odds of each tag by the words of a record, without the record's own counts."""
+    # dealt by record before the tags are listed: each task then sums its own records, not a part of every one
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (records.select("uid", "tags", F.explode_outer("words").alias("word")).join(words, "word", "left")
+             .repartition(parts, "uid").select("uid", "tags", "n_word", "n_by_tag", F.explode(tag_list).alias("t")))
+    y = F.array_contains("tags", F.col("t.tag")).cast("int")
+    cells = cells.select("uid", F.col("t.tag").alias("tag"), y.alias("y"), (F.col("t.n_tag") - y).alias("with"), "n_word",
+                         F.coalesce(F.col("n_by_tag")[F.col("t.tag")], F.lit(0)).alias("n_both"))
+    others = F.lit(total - 1) - F.col("with")
+    inside, outside = F.col("n_both") - F.col("y"), F.col("n_word") - F.col("n_both") - (1 - F.col("y"))
+    speaks = F.log((inside + 1) / (F.col("with") + 2)) - F.log((outside + 1) / (others + 2))
+    return cells.groupBy("uid", "tag").agg(F.first("y").alias("y"), (F.first(F.log((F.col("with") + 1) / (others + 1)))
+                                                                     + F.coalesce(F.sum(speaks), F.lit(0.0))).alias("odds"))
+
+
 def audit_codes(comments: DataFrame, coded: DataFrame, least: int = 10) -> DataFrame:
     """Codes that a model of the other records contradicts: ``uid, tag, y, proba, suspect``.
 
@@ -69,16 +85,7 @@ def audit_codes(comments: DataFrame, coded: DataFrame, least: int = 10) -> DataF
     tagged = pairs.join(audited.select("tag"), "tag", "left_semi").groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "n_both"))).alias("n_by_tag"))
     words = per_word.join(tagged, "word", "left")
-    cells = (records.select("uid", "tags", F.explode_outer("words").alias("word")).join(words, "word", "left")
-             .select("uid", "tags", "n_word", "n_by_tag", F.explode(tag_list).alias("t")))
-    y = F.array_contains("tags", F.col("t.tag")).cast("int")
-    cells = cells.select("uid", F.col("t.tag").alias("tag"), y.alias("y"), (F.col("t.n_tag") - y).alias("with"), "n_word",
-                         F.coalesce(F.col("n_by_tag")[F.col("t.tag")], F.lit(0)).alias("n_both"))
-    others = F.lit(total - 1) - F.col("with")
-    inside, outside = F.col("n_both") - F.col("y"), F.col("n_word") - F.col("n_both") - (1 - F.col("y"))
-    speaks = F.log((inside + 1) / (F.col("with") + 2)) - F.log((outside + 1) / (others + 2))
-    odds = cells.groupBy("uid", "tag").agg(F.first("y").alias("y"), (F.first(F.log((F.col("with") + 1) / (others + 1)))
-                                                                     + F.coalesce(F.sum(speaks), F.lit(0.0))).alias("odds"))
+    odds = _odds(records, words, tag_list, total)
     scored = materialize(odds.select("uid", "tag", "y", (1 / (1 + F.exp(-F.col("odds")))).alias("proba")))
     means = scored.groupBy("tag").agg(F.avg(F.when(F.col("y") == 1, F.col("proba"))).alias("mean_with"),
                                       F.avg(F.when(F.col("y") == 0, F.col("proba"))).alias("mean_without"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def test_audited_codes_come_from_the_other_records(spark):
     assert all(again[20, tag] == pytest.approx(got[20, tag]["proba"], abs=1e-12) for tag in ("taste", "price", "odd"))
 
 
+
+def test_audit_deals_words_by_record_before_tags_are_listed(spark):
+    records = spark.createDataFrame([(1, ["a"], ["x", "y"]), (2, [], ["x"])], "uid bigint, tags array<string>, words array<string>")
+    words = spark.createDataFrame([("x", 2, {"a": 1}), ("y", 1, {"a": 1})], "word string, n_word bigint, n_by_tag map<string,bigint>")
+    odds = keywords._odds(records, words, F.array(F.struct(F.lit("a").alias("tag"), F.lit(1).alias("n_tag"))), 2)
+    plan = odds._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(uid#" in plan
+    assert not re.search(r"hashpartitioning\(uid#\d+L?, tag#", plan)  # sums of every record in every task
+    assert sorted((r["uid"], r["tag"], r["y"]) for r in odds.collect()) == [(1, "a", 1), (2, "a", 0)]
+
+
 def test_evidence_is_the_best_sentence_and_agrees_with_whole_texts(spark, sf001):
     jobs.train_tag_models(spark, sf001, folder := fresh_path(spark, "models"))
     models, t = ModelStore(spark, folder).load_round(1, 3), Tables(spark, sf001)
