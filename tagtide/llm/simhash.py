@@ -165,10 +165,11 @@ def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col
     prints = materialize(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"), fingerprints(text_col, shingle).alias("print")))
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     linked = materialize(link_fingerprints(distinct, max_bits))
-    named = distinct.join(linked, distinct["print"] == linked["id"], "left").select(
+    # these tables grow with the documents: the driver gets no copy of them to hand to the tasks
+    named = distinct.join(linked.hint("merge"), distinct["print"] == linked["id"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(groups, "component").select("print", "component", "component_id"), "print")
+    return prints.join(named.join(groups.hint("merge"), "component").select("print", "component", "component_id").hint("merge"), "print")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,

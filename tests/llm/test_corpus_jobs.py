@@ -137,6 +137,15 @@ def test_fingerprint_keys_are_not_copied_to_every_task(spark):
     assert "MapInArrow" in plan and "Broadcast" not in plan
 
 
+def test_fingerprint_groups_are_joined_without_copies_for_every_task(spark):
+    rng = random.Random(12)
+    texts = [invented_text(rng, 30) for _ in range(20)]
+    groups = simhash.near_duplicate_groups(documents(spark, texts + texts))
+    assert groups.count() == len(groups.collect()) == 40
+    plan = groups._jdf.queryExecution().executedPlan().toString()  # as it ran
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_are_found_and_others_are_not(spark):
     rng = random.Random(4)
     passage = invented_text(rng, 60)
