@@ -60,10 +60,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """64-bit hash of each run of five words; words are separated by ASCII white space, case does not count."""
+def _bytes_and_edges(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text, and where its words start and end; words are separated by ASCII white space."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _BLANKS[raw], [True]]).astype(np.int8)))
+    blank = np.ones(len(raw) + 2, bool)
+    blank[1:-1] = _BLANKS[raw]
+    return raw, np.flatnonzero(blank[1:] != blank[:-1])
+
+
+def _word_counts(texts: pa.Array) -> pa.Array:
+    return pa.array([len(_bytes_and_edges(t.as_py())[1]) // 2 for t in texts], pa.int32())
+
+
+def shingle_hashes(text: str | None) -> np.ndarray:
+    """64-bit hash of each run of five words; case does not count."""
+    raw, edges = _bytes_and_edges(text)
     first, end = edges[::2], edges[1::2]
     if len(first) < SHINGLE:
         return np.zeros(0, np.uint64)
@@ -108,27 +119,41 @@ def _seeded(hashes: np.ndarray, function: int) -> np.ndarray:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, text_id, function, first, last) of every compact window; equal keys are equal minima."""
-    least = PASSAGE_WORDS - SHINGLE + 1
     for batch in batches:
-        rows, size = [], 0
+        ids, found, size = [], [], 0
         for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             hashes = shingle_hashes(text.as_py())
-            for function in range(HASHES):
-                own = _seeded(hashes, function)
-                at, first, last = compact_windows(own, least)
-                rows.append((own[at].view(np.int64), np.full(len(at), text_id), np.full(len(at), function, np.int8),
-                             first.astype(np.int32), last.astype(np.int32)))
-                size += len(at)
-            if size > 200_000:
-                yield _window_batch(rows)
-                rows, size = [], 0
-        if rows:
-            yield _window_batch(rows)
-
-
-def _window_batch(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                      names=["key", "text_id", "function", "first", "last"])
+            if len(hashes) < PASSAGE_WORDS - SHINGLE + 1:
+                continue
+            ids.append(text_id)
+            found.append(hashes)
+            size += len(hashes)
+            if size > 50_000:
+                yield from _windows_of(ids, found)
+                ids, found, size = [], [], 0
+        if found:
+            yield from _windows_of(ids, found)
+
+
+def _windows_of(ids: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The compact windows of several texts, each long enough for a passage, by their shingle hashes.
+
+    The texts are searched as one, with a zero after each: it is the least value there is, so no window reaches across.
+    """
+    ends = np.cumsum([len(hashes) + 1 for hashes in found]) - 1
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    joined = np.concatenate([part for hashes in found for part in (hashes, np.zeros(1, np.uint64))])
+    for function in range(HASHES):
+        own = _seeded(joined, function)
+        own[ends] = 0
+        at, first, last = compact_windows(own, PASSAGE_WORDS - SHINGLE + 1)
+        text = np.searchsorted(ends, at)
+        inside = at != ends[text]
+        at, first, last, text = at[inside], first[inside], last[inside], text[inside]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(own[at].view(np.int64)), pa.array(np.array(ids)[text]), pa.array(np.full(len(at), function, np.int8)),
+            pa.array((first - starts[text]).astype(np.int32)), pa.array((last - starts[text]).astype(np.int32))],
+            names=["key", "text_id", "function", "first", "last"])
 
 
 def stretch_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -347,7 +372,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     passages. Rows without an id are left out, and of the texts of a repeated id one is compared.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null and text is not null")
-    digests = materialize(texts.select("doc_id", F.md5("text").alias("digest"), F.regexp_count("text", F.lit(r"[^\t-\r ]+")).alias("n"))
+    digests = materialize(texts.select("doc_id", F.md5("text").alias("digest"), F.arrow_udf(_word_counts, "int")("text").alias("n"))
                           .filter(F.col("n") >= PASSAGE_WORDS).distinct())
     classes = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
     copies = (digests.join(classes.filter("other_id <> last_id"), "digest").filter("doc_id <> other_id")

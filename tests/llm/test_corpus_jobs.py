@@ -8,12 +8,14 @@ import hashlib
 import math
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -205,6 +207,26 @@ def test_compact_windows_are_the_wide_nodes_of_the_tree():
     assert set(zip(*(x.tolist() for x in passages.compact_windows(hashes, 20)))) == want
 
 
+def test_windows_of_texts_searched_together_are_those_of_each_text():
+    rng = random.Random(13)
+    texts = [invented_text(rng, n) for n in (50, 30, 400, 50, 51)] + [None, "word " * 90, invented_text(rng, 60_000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    want = Counter()
+    for i, text in enumerate(texts):
+        for function in range(passages.HASHES):
+            own = passages._seeded(passages.shingle_hashes(text), function)
+            want.update((int(own[at].view(np.int64)), i, function, first, last) for at, first, last in zip(
+                *(x.tolist() for x in passages.compact_windows(own, 46))))
+    found = list(passages._windows([batch]))
+    assert Counter(tuple(row.values()) for part in found for row in part.to_pylist()) == want
+    assert len(found) < passages.HASHES * len(texts)  # one search for many texts
+
+
+def test_words_of_passages_are_counted_as_their_shingles_are():
+    texts = [*ODD_TEXTS, "a\x1cb c\x0bd\x0ce\rf"]
+    assert passages._word_counts(pa.array(texts)).to_pylist() == [len(re.findall(r"[^\t-\r ]+", t or "")) for t in texts]
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = [(1, "http://a/1", "<p>one</p>"), (2, "http://a/2", "<p>one</p>"), (3, None, None), (4, "u\nv", ""), (5, "http://a/5", "é" * 9000),
              (None, None, "<p>one</p>"), (2, "http://a/2", "<p>one</p>")]
